@@ -21,16 +21,30 @@ from polarity.functions.sizing import collect_bounded
 ROWS_PER_BUCKET = 2_000_000
 
 
+def order_number(df: DataFrame, key: str):
+    """A number that never decreases as ``key`` increases.
+
+    Numbers stand for themselves; a string is read through the first seven
+    bytes of its UTF-8 form (Spark orders strings by those bytes), so equal
+    prefixes share a number and are told apart by the final sort.
+    """
+    if dict(df.dtypes)[key] == "string":
+        head = F.rpad(F.substring(F.hex(F.encode(F.col(key), "UTF-8")), 1, 14), 14, "0")
+        return F.conv(head, 16, 10).cast("long").cast("double")
+    return F.col(key).cast("double")
+
+
 def _bucketed(df: DataFrame, key: str, n: int, rows_per_bucket: int):
     """Return (df with _bucket, offsets {bucket: rows before it}) or (None, None) for one bucket."""
     buckets = max(1, math.ceil(n / rows_per_bucket))
     if buckets == 1:
         return None, None
     probes = [i / buckets for i in range(1, buckets)]
-    cuts = sorted(set(df.approxQuantile(key, probes, 1.0 / (4 * buckets))))
+    numbered = df.withColumn("_key_d", order_number(df, key))
+    cuts = sorted(set(numbered.approxQuantile("_key_d", probes, 1.0 / (4 * buckets))))
     splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_bucket")
-    b = bucketizer.transform(df.withColumn("_key_d", F.col(key).cast("double"))).drop("_key_d")
+    b = bucketizer.transform(numbered).drop("_key_d")
     counts = collect_bounded(b.groupBy("_bucket").count(), len(splits), "bucket counts")
     offsets, running = {}, 0
     for row in sorted(counts, key=lambda r: r["_bucket"]):

@@ -47,24 +47,26 @@ def unseen_terms(model: NBModel, batch: DataFrame) -> DataFrame:
     return terms.join(vocab, "term", "left_anti")
 
 
-def unseen_count(model: NBModel, batch: DataFrame) -> int:
-    """U.  Zero without a query when the vocabulary was fitted on every row
-    uncapped, since the batch's terms are then all in it."""
-    if model.config.fit_scope == "all" and model.config.max_features is None:
+def unseen_count(model: NBModel, batch: DataFrame, batch_in_fit: bool = False) -> int:
+    """U.  Zero without a query when the batch rows were among the rows the
+    uncapped vocabulary was fitted on, since their terms are then all in it."""
+    if batch_in_fit and model.config.max_features is None:
         return 0
     return unseen_terms(model, batch).count()
 
 
 def score_batch(model: NBModel, batch: DataFrame, unseen: int, key: str = "review_id",
-                carry: list[str] | None = None) -> DataFrame:
+                carry: list[str] | None = None, keep_empty: bool = False) -> DataFrame:
     """key, carry columns, m, and score<c> for every training class (wide).
 
-    Scores are doubles; minus infinity is -Infinity.
+    Scores are doubles; minus infinity is -Infinity.  With ``keep_empty``
+    reviews without terms are scored too, by their class prior alone.
     """
     carry = carry or []
     cids = model.class_ids
     priors = {c.class_id: c.log_prior for c in model.classes}
-    pairs = batch.select(key, *carry, "m", F.explode("tf.term").alias("term"))
+    explode = F.explode_outer if keep_empty else F.explode
+    pairs = batch.select(key, *carry, "m", explode("tf.term").alias("term"))
     joined = pairs.join(_model_side(model), "term", "left")
     firsts = [F.first(c).alias(c) for c in carry + ["m"]]
     z = model.totals(unseen)
@@ -114,9 +116,11 @@ def long_scores(scored: DataFrame, class_ids: list[int], key: str = "review_id")
 
 
 def outcomes(predicted: DataFrame, key: str = "review_id") -> DataFrame:
-    """key, class_id (true), predicted, correct."""
+    """key, class_id (true), predicted, correct, and category when present."""
+    extra = ["category"] if "category" in predicted.columns else []
     return predicted.select(key, F.col("class_id").cast("long"), "predicted",
-                            F.coalesce(F.col("class_id") == F.col("predicted"), F.lit(False)).alias("correct"))
+                            F.coalesce(F.col("class_id") == F.col("predicted"), F.lit(False)).alias("correct"),
+                            *extra)
 
 
 def accuracy(outcome: DataFrame) -> DataFrame:

@@ -124,8 +124,9 @@ class Study:
         split = self.split(config.test_size)
         model = train(vectors, split, config, self.codes, self.key)
         batch = test_batch(vectors, split)
-        u = unseen_count(model, batch)
-        scored = predict(score_batch(model, batch, u, self.key, carry=["class_id"]), model.class_ids)
+        u = unseen_count(model, batch, batch_in_fit=config.fit_scope == "all")
+        scored = predict(score_batch(model, batch, u, self.key, carry=["class_id", "category"]),
+                         model.class_ids)
         ev = Evaluation(config, split, model, u, batch, scored, outcomes(scored, self.key))
         self._evals[config] = ev
         return ev

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on.  Adaptive execution re-plans joins and
@@ -34,15 +36,18 @@ def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The cluster's setting always wins.  ``fallback`` is used only when the
-    setting is absent (for example in a local test session) and is then
-    recorded on the session so later calls agree.
+    setting is absent and is then recorded on the session so later calls
+    agree.  A session running in local mode with neither gets a fresh
+    temporary folder; on a cluster the setting is required.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
     if not fallback:
-        raise RuntimeError("spark.checkpoint.dir is not set and no fallback folder was given")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        fallback = tempfile.mkdtemp(prefix="polarity-checkpoint-")
     spark.conf.set("spark.checkpoint.dir", fallback)
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
