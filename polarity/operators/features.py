@@ -30,17 +30,39 @@ def term_vectors(df: DataFrame, ngram: int = 1, stop_words: list[str] | None = N
                  text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Sparse term vectors: keep columns + ``n_terms`` (terms counting repeats),
     ``tf`` (array<struct<term, count>>, one entry per distinct term, sorted)
-    and ``m`` (the number of distinct terms)."""
+    and ``m`` (the number of distinct terms).
+
+    Select reviews with terms by ``n_terms > 0``, never by a condition on
+    ``tf`` or ``m``: the optimizer pushes filters below the projections that
+    build ``tf``, and a condition on it would re-evaluate the sorted term
+    array for every element.
+    """
     keep = keep if keep is not None else [c for c in df.columns if c != text]
-    t = review_terms(df.select(*keep, text), ngram, stop_words, text, "_terms")
+    toks = df.select(*keep, remove_words(tokenize(text), stop_words).alias("_toks"))
+    t = toks.select(*keep, terms("_toks", ngram).alias("_terms"))
     t = t.withColumn("n_terms", F.size("_terms").cast("long"))
     t = with_term_counts(t, "_terms", "tf").drop("_terms", text)
     return t.withColumn("m", F.size("tf").cast("long"))
 
 
 def explode_vectors(vectors: DataFrame, keep: list[str]) -> DataFrame:
-    """One row per review and distinct term: keep columns + term, count."""
-    return vectors.select(*keep, F.inline("tf"))
+    """One row per review and distinct term: keep columns + term, count.
+
+    The outer form of the generator is used on purpose: for a plain
+    ``inline``/``explode`` Spark infers a ``size(tf) > 0`` filter and pushes it
+    below the projections that build ``tf``, where it would re-evaluate the
+    sorted term array once per element.
+    """
+    return vectors.select(*keep, F.inline_outer("tf")).where(F.col("term").isNotNull())
+
+
+def vector_terms(vectors: DataFrame, keep: list[str], keep_empty: bool = False) -> DataFrame:
+    """One row per review and distinct term: keep columns + term (see explode_vectors).
+
+    With ``keep_empty`` a review without terms keeps one row with a null term.
+    """
+    out = vectors.select(*keep, F.explode_outer("tf.term").alias("term"))
+    return out if keep_empty else out.where(F.col("term").isNotNull())
 
 
 class FeatureCache:

@@ -20,6 +20,7 @@ import math
 from pyspark.sql import DataFrame, functions as F
 
 from polarity.functions.sizing import broadcast_if_bounded
+from polarity.operators.features import vector_terms
 from polarity.operators.corpus import Split
 from polarity.operators.model import NBModel, s_col
 
@@ -32,7 +33,7 @@ def score_col(class_id: int) -> str:
 
 def test_batch(vectors: DataFrame, split: Split) -> DataFrame:
     """Test rows of the split that have at least one term."""
-    return vectors.where(split.is_test() & (F.col("m") > 0))
+    return vectors.where(split.is_test() & (F.col("n_terms") > 0))
 
 
 def _model_side(model: NBModel) -> DataFrame:
@@ -42,7 +43,7 @@ def _model_side(model: NBModel) -> DataFrame:
 
 def unseen_terms(model: NBModel, batch: DataFrame) -> DataFrame:
     """Distinct batch terms that are not in the model vocabulary: term."""
-    terms = batch.select(F.explode("tf.term").alias("term")).distinct()
+    terms = vector_terms(batch, []).distinct()
     vocab = broadcast_if_bounded(model.terms.select("term"), model.config.max_features)
     return terms.join(vocab, "term", "left_anti")
 
@@ -65,8 +66,7 @@ def score_batch(model: NBModel, batch: DataFrame, unseen: int, key: str = "revie
     carry = carry or []
     cids = model.class_ids
     priors = {c.class_id: c.log_prior for c in model.classes}
-    explode = F.explode_outer if keep_empty else F.explode
-    pairs = batch.select(key, *carry, "m", explode("tf.term").alias("term"))
+    pairs = vector_terms(batch, [key, *carry, "m"], keep_empty)
     joined = pairs.join(_model_side(model), "term", "left")
     firsts = [F.first(c).alias(c) for c in carry + ["m"]]
     z = model.totals(unseen)

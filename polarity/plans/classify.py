@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from polarity.operators.scoring import accuracy as accuracy_of
 from polarity.operators.scoring import likelihoods_long, long_scores, score_col, unseen_terms as unseen_of
+from polarity.operators.features import vector_terms
 from polarity.operators.model import s_col
 from polarity.plans.study import Study
+from polarity.config import STANDARD_CONFIGS, NBConfig
+from polarity.plans.sqlparts import nb_outcomes_sql, nb_sql
 
 OUTCOME_COLUMNS = ["review_id", "class_id", "predicted", "correct"]
 
@@ -119,7 +122,7 @@ def class_totals(spark, data_dir):
 def term_likelihoods(spark, data_dir):
     """class_id, term, probability of every distinct test-batch term in every class."""
     ev = Study(spark, data_dir).evaluate("nb_unigram")
-    terms = ev.batch.select(F.explode("tf.term").alias("term")).distinct()
+    terms = vector_terms(ev.batch, []).distinct()
     return likelihoods_long(ev.model, terms, ev.unseen)
 
 
@@ -184,3 +187,54 @@ def filter_outcome(spark, data_dir, class_id: int = 1, correct: bool = False):
     picked = o.where((F.col("class_id") == class_id) & (F.col("correct") == F.lit(correct)))
     return picked.join(st.corpus.select("review_id", "text"), "review_id").select(
         "review_id", "class_id", "predicted", "text")
+
+
+# -- reference SQL (DuckDB, tables as views by name) ---------------------------
+
+
+_M = STANDARD_CONFIGS
+# The run_configs row evaluate_config runs by default, as the SQL needs it spelled out.
+SMALL_CAP_CONFIG = NBConfig("nb_bigram_small_cap", 2, "tfidf", None, "laplace", "train", 5000, 0.25)
+
+NB_UNIGRAM_SQL = nb_outcomes_sql(_M["nb_unigram"])
+NB_UNIGRAM_UNSMOOTHED_SQL = nb_outcomes_sql(_M["nb_unigram_unsmoothed"])
+NB_BIGRAM_UNSMOOTHED_SQL = nb_outcomes_sql(_M["nb_bigram_unsmoothed"])
+NB_UNIGRAM_TFIDF_SQL = nb_outcomes_sql(_M["nb_unigram_tfidf"])
+NB_UNIGRAM_NOSTOP_SQL = nb_outcomes_sql(_M["nb_unigram_nostop"])
+NB_UNIGRAM_NOSTOP_TFIDF_SQL = nb_outcomes_sql(_M["nb_unigram_nostop_tfidf"])
+NB_BIGRAM_SQL = nb_outcomes_sql(_M["nb_bigram"])
+NB_BIGRAM_TFIDF_SQL = nb_outcomes_sql(_M["nb_bigram_tfidf"])
+NB_BIGRAM_NOSTOP_SQL = nb_outcomes_sql(_M["nb_bigram_nostop"])
+NB_BIGRAM_NOSTOP_TFIDF_SQL = nb_outcomes_sql(_M["nb_bigram_nostop_tfidf"])
+EVALUATE_CONFIG_SQL = nb_outcomes_sql(SMALL_CAP_CONFIG)
+
+CLASS_PRIORS_SQL = nb_sql(_M["nb_unigram"], "SELECT class_id, n_docs, lp AS log_prior FROM classes")
+TRAIN_UNSMOOTHED_SQL = nb_sql(_M["nb_unigram_unsmoothed"],
+                              "SELECT class_id, term, s AS weight FROM S WHERE s > 0")
+TRAIN_LAPLACE_SQL = nb_sql(_M["nb_unigram"], """
+SELECT c.class_id, v.term, coalesce(S.s, 0) + 1 AS weight
+FROM classes c CROSS JOIN vocab v LEFT JOIN S ON S.class_id = c.class_id AND S.term = v.term""")
+CLASS_TOTALS_SQL = nb_sql(_M["nb_unigram"], "SELECT class_id, sc AS raw_total, sc + v AS total FROM Sc, V")
+TERM_LIKELIHOODS_SQL = nb_sql(_M["nb_unigram"], """
+SELECT c.class_id, t.term, (coalesce(S.s, 0) + 1) / (Sc.sc + V.v + U.u) AS probability
+FROM (SELECT DISTINCT term FROM bt) t CROSS JOIN classes c JOIN Sc ON Sc.class_id = c.class_id
+CROSS JOIN V CROSS JOIN U LEFT JOIN S ON S.class_id = c.class_id AND S.term = t.term""")
+UNSEEN_TERMS_SQL = nb_sql(_M["nb_bigram"], "SELECT DISTINCT term FROM bt WHERE term NOT IN (SELECT term FROM vocab)")
+EXTEND_MODEL_SQL = nb_sql(_M["nb_bigram"], """
+SELECT c.class_id, t.term, coalesce(S.s, 0) + 1 AS weight, Sc.sc + V.v + U.u AS total
+FROM (SELECT term FROM vocab UNION SELECT term FROM bt) t CROSS JOIN classes c
+JOIN Sc ON Sc.class_id = c.class_id CROSS JOIN V CROSS JOIN U
+LEFT JOIN S ON S.class_id = c.class_id AND S.term = t.term""")
+SCORE_LAPLACE_SQL = nb_sql(_M["nb_unigram"], "SELECT review_id, class_id, score FROM scores")
+SCORE_UNSMOOTHED_SQL = nb_sql(_M["nb_unigram_unsmoothed"], """
+SELECT review_id, class_id, score = '-inf'::DOUBLE AS minus_infinity,
+       CASE WHEN score = '-inf'::DOUBLE THEN NULL ELSE score END AS score FROM scores""")
+PREDICT_CLASSES_SQL = nb_sql(_M["nb_unigram"], "SELECT review_id, class_id AS predicted FROM pred")
+REVIEW_OUTCOMES_SQL = nb_outcomes_sql(_M["nb_unigram"])
+ACCURACY_SQL = nb_sql(_M["nb_unigram"], """
+SELECT count_if(true_class = class_id)::BIGINT AS n_correct, count(*)::BIGINT AS n_scored,
+       CASE WHEN count(*) > 0 THEN count_if(true_class = class_id)::DOUBLE / count(*) END AS accuracy
+FROM pred""")
+FILTER_OUTCOME_SQL = nb_sql(_M["nb_unigram_tfidf"], """
+SELECT p.review_id, p.true_class AS class_id, p.class_id AS predicted, d.text
+FROM pred p JOIN docs d USING (review_id) WHERE p.true_class = 1 AND p.class_id <> 1""")

@@ -31,7 +31,7 @@ def sentiment_predictions(spark: SparkSession, data_dir: str, test_size: float =
     config = st.config(BASE_CONFIG).with_(name="holdout_sentiment", fit_scope="train", test_size=test_size)
     model = train(v, sub, config, st.codes, st.key)
     test = v.where(split.is_test())
-    u = unseen_count(model, test.where(F.col("m") > 0))
+    u = unseen_count(model, test.where(F.col("n_terms") > 0))
     scored = predict(score_batch(model, test, u, st.key, carry=["class_id"], keep_empty=True), model.class_ids)
     pairs = []
     for c, lab in labels.items():

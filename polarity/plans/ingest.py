@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from polarity.sources import lines as L
 from polarity.sources.tables import read_table
+from polarity.plans.sqlparts import lines_ctes
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +59,16 @@ def load_review_lines(spark: SparkSession, data_dir: str, out_root: str | None =
         return spark.read.parquet(os.path.join(version, "corpus"))
     corpus, _, _ = L.load_records(lines)
     return corpus
+
+
+# -- reference SQL (DuckDB, tables as views by name) ---------------------------
+
+
+READ_LINES_SQL = "WITH" + lines_ctes() + "\nSELECT line_id, doc_id, value FROM kept"
+PARSE_RECORDS_SQL = "WITH" + lines_ctes() + "\nSELECT line_id, doc_id, category, label, source_id, text FROM records"
+MALFORMED_LINES_SQL = "WITH" + lines_ctes() + """
+SELECT line_id, file_name, line_no, value, 'too_few_fields' AS reason FROM parsed WHERE NOT well_formed"""
+LOAD_REVIEW_LINES_SQL = "WITH" + lines_ctes() + """,
+codes AS (SELECT label, (row_number() OVER (ORDER BY min(doc_id)) - 1)::BIGINT AS class_id FROM records GROUP BY label)
+SELECT line_id, file_name, line_no, doc_id, category, label, source_id, text, class_id
+FROM records JOIN codes USING (label)"""

@@ -107,3 +107,101 @@ SELECT review_id, true_class AS class_id, class_id AS predicted, true_class = cl
 def nb_sql(cfg: NBConfig, select: str) -> str:
     """Any final SELECT over the evaluation CTEs."""
     return "WITH" + nb_ctes(cfg) + "\n" + select
+
+
+def probs_ctes() -> str:
+    """probs(class_id, term, p): smoothed probability of every distinct batch term
+    in every training class (append after nb_ctes)."""
+    return """,
+probs AS (
+  SELECT c.class_id, t.term, (coalesce(S.s, 0) + 1) / (Sc.sc + V.v + U.u) AS p
+  FROM (SELECT DISTINCT term FROM bt) t CROSS JOIN classes c JOIN Sc ON Sc.class_id = c.class_id
+  CROSS JOIN V CROSS JOIN U LEFT JOIN S ON S.class_id = c.class_id AND S.term = t.term)"""
+
+
+def gaps_ctes(correct: bool) -> str:
+    """gaps(class_id, term, gap) over terms of rightly or wrongly predicted batch reviews."""
+    cmp = "=" if correct else "<>"
+    return probs_ctes() + f""",
+ot AS (
+  SELECT DISTINCT p.true_class AS class_id, bt.term FROM pred p JOIN bt USING (review_id)
+  WHERE p.true_class {cmp} p.class_id AND p.true_class IN (SELECT class_id FROM classes)),
+gaps AS (
+  SELECT ot.class_id, ot.term, max(po.p) - pc.p AS gap
+  FROM ot JOIN probs pc ON pc.class_id = ot.class_id AND pc.term = ot.term
+  JOIN probs po ON po.term = ot.term AND po.class_id <> ot.class_id
+  GROUP BY ot.class_id, ot.term, pc.p)"""
+
+
+def ranked_gaps_sql(cfg: NBConfig, ascending: bool, k: int = 10, extra: str = "") -> str:
+    order = "gap ASC" if ascending else "gap DESC"
+    return ("WITH" + nb_ctes(cfg) + gaps_ctes(True) + f"""
+SELECT {extra}class_id, rank, term, gap FROM (
+  SELECT *, row_number() OVER (PARTITION BY class_id ORDER BY {order}, term)::BIGINT AS rank FROM gaps)
+WHERE rank <= {k}""")
+
+
+def explain_sql(cfg: NBConfig, chosen: str, stop_list: str, k: int = 7) -> str:
+    """The k most likely non-stop terms under every class for the reviews selected
+    by ``chosen`` (a SELECT of review_id over pred and docs)."""
+    return ("WITH" + nb_ctes(cfg) + probs_ctes() + f""",
+chosen AS ({chosen}),
+cand AS (
+  SELECT DISTINCT bt.review_id, bt.term FROM bt JOIN chosen USING (review_id)
+  WHERE bt.term NOT IN (SELECT word FROM stop_lists WHERE list_name = '{stop_list}'))
+SELECT review_id, class_id, rank, term, ln(p) AS log_probability FROM (
+  SELECT cand.review_id, probs.class_id, cand.term, probs.p,
+         row_number() OVER (PARTITION BY cand.review_id, probs.class_id ORDER BY probs.p DESC, cand.term)::BIGINT AS rank
+  FROM cand JOIN probs USING (term))
+WHERE rank <= {k}""")
+
+
+def accuracy_row_sql(cfg: NBConfig, name: str) -> str:
+    """config_name, n_correct, n_scored, accuracy of one configuration."""
+    return ("(WITH" + nb_ctes(cfg) + f"""
+SELECT '{name}' AS config_name, count_if(true_class = class_id)::BIGINT AS n_correct,
+       count(*)::BIGINT AS n_scored,
+       CASE WHEN count(*) > 0 THEN count_if(true_class = class_id)::DOUBLE / count(*) END AS accuracy
+FROM pred)""")
+
+
+def lines_ctes() -> str:
+    """kept(line_id, file_name, line_no, value, doc_id) and parsed(... well_formed, fields)."""
+    return r"""
+cleaned AS (
+  SELECT line_id, file_name, line_no,
+         regexp_replace(regexp_replace(value, '^\x{FEFF}', ''), '\r$', '') AS value
+  FROM review_lines),
+kept AS (
+  SELECT *, (row_number() OVER (ORDER BY line_id) - 1)::BIGINT AS doc_id FROM cleaned WHERE value <> ''),
+parsed AS (
+  SELECT *, string_split(value, ' ') AS f, len(string_split(value, ' ')) >= 3 AS well_formed FROM kept),
+records AS (
+  SELECT line_id, file_name, line_no, doc_id, f[1] AS category, f[2] AS label, f[3] AS source_id,
+         CASE WHEN len(f) >= 4 THEN array_to_string(f[4:], ' ') ELSE '' END AS text
+  FROM parsed WHERE well_formed)"""
+
+
+def model_ctes(cfg: NBConfig) -> str:
+    """A configuration trained on every corpus review (no held-out rows)."""
+    return nb_ctes(cfg.with_(test_size=0.0, fit_scope="all"))
+
+
+def frozen_scores_sql(cfg: NBConfig, texts: str, key: str, unseen_sql: str = "0") -> str:
+    """Final CTEs scoring ``texts`` (key, text) one by one with the full-corpus model:
+    fpred(key, class_id) where unseen terms count ``unseen_sql`` in the denominator."""
+    return terms_ctes("fterms", f"(SELECT {key} AS review_id, text FROM {texts})", cfg.ngram, cfg.stop_list) + f""",
+fbt AS (SELECT DISTINCT review_id, term FROM fterms),
+fu AS (SELECT ({unseen_sql})::DOUBLE AS u),
+fscores AS (
+  SELECT x.review_id, c.class_id,
+         c.lp + coalesce(sum(CASE WHEN fbt.term IS NOT NULL THEN ln((coalesce(S.s, 0) + 1) / (Sc.sc + V.v + fu.u)) END), 0) AS score
+  FROM (SELECT {key} AS review_id FROM {texts}) x CROSS JOIN classes c JOIN Sc ON Sc.class_id = c.class_id
+  CROSS JOIN V CROSS JOIN fu
+  LEFT JOIN fbt ON fbt.review_id = x.review_id
+  LEFT JOIN S ON S.class_id = c.class_id AND S.term = fbt.term
+  GROUP BY x.review_id, c.class_id, c.lp),
+fpred AS (
+  SELECT review_id, class_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY round(score, 9) DESC, class_id) AS r
+    FROM fscores) WHERE r = 1)"""

@@ -9,8 +9,9 @@ from polarity.config import BIGRAM_CAP
 from polarity.functions.ordering import with_positions
 from polarity.functions.text import bigrams, remove_words, tokenize
 from polarity.operators.features import (cap_vocabulary, explode_vectors, idf_column, term_statistics,
-                                         tfidf_pairs, with_rank)
+                                         tfidf_pairs, vector_terms, with_rank)
 from polarity.plans.study import Study
+from polarity.plans.sqlparts import corpus_ctes, terms_ctes, tokens_sql
 
 STANDARD_STOP_LIST = "standard"
 
@@ -64,7 +65,7 @@ def labelled_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """review_id, term: the distinct words of every corpus review."""
-    return Study(spark, data_dir).vectors(1, None).select("review_id", F.explode("tf.term").alias("term"))
+    return vector_terms(Study(spark, data_dir).vectors(1, None), ["review_id"])
 
 
 def _idf(st: Study) -> DataFrame:
@@ -82,3 +83,38 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     st = Study(spark, data_dir)
     pairs = explode_vectors(st.vectors(1, None), ["review_id"])
     return tfidf_pairs(pairs, _idf(st), None).select("review_id", "term", "weight")
+
+
+# -- reference SQL (DuckDB, tables as views by name) ---------------------------
+
+
+REVIEW_TOKENS_SQL = f"SELECT review_id, {tokens_sql()} AS tokens FROM reviews"
+REMOVE_STOP_WORDS_SQL = "WITH" + terms_ctes("t", "reviews", 1, STANDARD_STOP_LIST) + """,
+agg AS (SELECT review_id, list(tok ORDER BY i) AS tokens FROM t_tok GROUP BY review_id)
+SELECT r.review_id, coalesce(a.tokens, []::VARCHAR[]) AS tokens FROM reviews r LEFT JOIN agg a USING (review_id)"""
+REVIEW_BIGRAMS_SQL = f"""
+SELECT review_id, list_transform(range(1, len(toks)), i -> toks[i] || ' ' || toks[i + 1]) AS bigrams
+FROM (SELECT review_id, {tokens_sql()} AS toks FROM reviews)"""
+_UNIGRAMS = "WITH" + corpus_ctes() + "," + terms_ctes("terms", "docs", 1, None)
+VOCABULARY_SQL = _UNIGRAMS + """
+SELECT term, total, doc_freq, (row_number() OVER (ORDER BY term) - 1)::BIGINT AS term_id FROM (
+  SELECT term, count(*)::BIGINT AS total, count(DISTINCT review_id)::BIGINT AS doc_freq FROM terms GROUP BY term)"""
+CAPPED_VOCABULARY_SQL = ("WITH" + corpus_ctes() + ","
+                         + terms_ctes("terms", "(SELECT * FROM docs WHERE NOT is_test)", 2, None) + f"""
+SELECT term, total, doc_freq, (row_number() OVER (ORDER BY total DESC, term))::BIGINT AS rank FROM (
+  SELECT term, count(*)::BIGINT AS total, count(DISTINCT review_id)::BIGINT AS doc_freq FROM terms GROUP BY term
+  ORDER BY total DESC, term LIMIT {BIGRAM_CAP})""")
+TERM_COUNTS_SQL = _UNIGRAMS + "\nSELECT review_id, term, count(*)::BIGINT AS count FROM terms GROUP BY ALL"
+LABELLED_TERM_COUNTS_SQL = _UNIGRAMS + """
+SELECT t.review_id, t.term, count(*)::BIGINT AS count, d.class_id FROM terms t JOIN docs d USING (review_id) GROUP BY ALL"""
+DISTINCT_REVIEW_TERMS_SQL = _UNIGRAMS + "\nSELECT DISTINCT review_id, term FROM terms"
+_IDF = _UNIGRAMS + """,
+idf AS (
+  SELECT term, count(DISTINCT review_id)::BIGINT AS doc_freq,
+         ln((1 + (SELECT count(*) FROM docs)) / (1 + count(DISTINCT review_id))) + 1 AS idf
+  FROM terms GROUP BY term)"""
+TERM_IDF_SQL = _IDF + "\nSELECT term, doc_freq, idf FROM idf"
+TFIDF_WEIGHTS_SQL = _IDF + """,
+tf AS (SELECT review_id, term, count(*) AS cnt FROM terms GROUP BY ALL)
+SELECT review_id, term, cnt * idf / sqrt(sum(cnt * idf * cnt * idf) OVER (PARTITION BY review_id)) AS weight
+FROM tf JOIN idf USING (term)"""
