@@ -12,7 +12,13 @@ from __future__ import annotations
 
 from polarity.config import NBConfig
 
-TOKENS = r"regexp_extract_all(lower(coalesce({text}, '')), '[\p{{L}}\p{{N}}_]{{2,}}')"
+# Full Unicode lowercasing (as Spark does it) differs from DuckDB's lower in
+# two mappings that occur in review text, so the SQL spells them out:
+# U+0130 (capital I with dot above) becomes "i" + U+0307 (combining dot above),
+# and a capital sigma ending a word becomes the final sigma U+03C2.
+TOKENS = (r"regexp_extract_all(lower(regexp_replace(replace(coalesce({text}, ''), chr(304), 'i' || chr(775)), "
+          r"'(\p{{L}})\x{{03A3}}(\P{{L}}|$)', '\1' || chr(962) || '\2', 'g')), "
+          r"'[\p{{L}}\p{{N}}_]{{2,}}')")
 
 
 def tokens_sql(text: str = "text") -> str:

@@ -93,7 +93,7 @@ REMOVE_STOP_WORDS_SQL = "WITH" + terms_ctes("t", "reviews", 1, STANDARD_STOP_LIS
 agg AS (SELECT review_id, list(tok ORDER BY i) AS tokens FROM t_tok GROUP BY review_id)
 SELECT r.review_id, coalesce(a.tokens, []::VARCHAR[]) AS tokens FROM reviews r LEFT JOIN agg a USING (review_id)"""
 REVIEW_BIGRAMS_SQL = f"""
-SELECT review_id, list_transform(range(1, len(toks)), i -> toks[i] || ' ' || toks[i + 1]) AS bigrams
+SELECT review_id, list_transform(range(1, len(toks)), lambda i: toks[i] || ' ' || toks[i + 1]) AS bigrams
 FROM (SELECT review_id, {tokens_sql()} AS toks FROM reviews)"""
 _UNIGRAMS = "WITH" + corpus_ctes() + "," + terms_ctes("terms", "docs", 1, None)
 VOCABULARY_SQL = _UNIGRAMS + """
