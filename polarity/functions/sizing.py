@@ -14,12 +14,13 @@ BROADCAST_ROW_LIMIT = 2_000_000
 MAX_CLASSES = 1024
 
 
-def broadcast_if_bounded(df: DataFrame, row_bound: int | None) -> DataFrame:
+def broadcast_if_bounded(df: DataFrame, row_bound: int | None, width: int = 1) -> DataFrame:
     """Hint a broadcast only when ``row_bound`` (a proven upper bound on the
-    rows of ``df``) is within BROADCAST_ROW_LIMIT; otherwise leave the choice
-    to the planner, which shuffles (and lets adaptive execution broadcast if
-    the runtime size turns out small)."""
-    if row_bound is not None and row_bound <= BROADCAST_ROW_LIMIT:
+    rows of ``df``) times ``width`` (columns beyond the key) stays within
+    BROADCAST_ROW_LIMIT; otherwise leave the choice to the planner, which
+    shuffles (and lets adaptive execution broadcast if the runtime size turns
+    out small)."""
+    if row_bound is not None and row_bound * max(1, width) <= BROADCAST_ROW_LIMIT:
         return F.broadcast(df)
     return df
 

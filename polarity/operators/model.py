@@ -117,8 +117,9 @@ def train(vectors: DataFrame, split: Split, config: NBConfig, codes: LabelCodes,
                                           F.count("*").cast("long").alias("doc_freq"))
         vocab = cap_vocabulary(stats, config.max_features).withColumn("idf", idf_column(n_fit))
         vocab = vocab.persist(StorageLevel.MEMORY_AND_DISK)
+        n_vocab = vocab.count()   # exact size: decides whether the idf table may be broadcast
         train_pairs = explode_vectors(train_v, [key, "class_id"])
-        weighted = tfidf_pairs(train_pairs, vocab, config.max_features, key)
+        weighted = tfidf_pairs(train_pairs, vocab, n_vocab, key)
         sums = weighted.groupBy("term").agg(
             *[F.sum(F.when(F.col("class_id") == c, F.col("weight"))).alias(s_col(c)) for c in cids])
         terms = vocab.join(sums, "term", "left")

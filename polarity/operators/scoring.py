@@ -37,14 +37,16 @@ def test_batch(vectors: DataFrame, split: Split) -> DataFrame:
 
 
 def _model_side(model: NBModel) -> DataFrame:
+    """The model's terms with every class weight, broadcast when the (exactly
+    counted) vocabulary is small enough to ship to every task."""
     t = model.terms.select("term", *[s_col(c) for c in model.class_ids]).withColumn("_hit", F.lit(True))
-    return broadcast_if_bounded(t, model.config.max_features)
+    return broadcast_if_bounded(t, model.vocab_size, len(model.class_ids))
 
 
 def unseen_terms(model: NBModel, batch: DataFrame) -> DataFrame:
     """Distinct batch terms that are not in the model vocabulary: term."""
     terms = vector_terms(batch, []).distinct()
-    vocab = broadcast_if_bounded(model.terms.select("term"), model.config.max_features)
+    vocab = broadcast_if_bounded(model.terms.select("term"), model.vocab_size)
     return terms.join(vocab, "term", "left_anti")
 
 
@@ -116,11 +118,9 @@ def long_scores(scored: DataFrame, class_ids: list[int], key: str = "review_id")
 
 
 def outcomes(predicted: DataFrame, key: str = "review_id") -> DataFrame:
-    """key, class_id (true), predicted, correct, and category when present."""
-    extra = ["category"] if "category" in predicted.columns else []
+    """key, class_id (true), predicted, correct."""
     return predicted.select(key, F.col("class_id").cast("long"), "predicted",
-                            F.coalesce(F.col("class_id") == F.col("predicted"), F.lit(False)).alias("correct"),
-                            *extra)
+                            F.coalesce(F.col("class_id") == F.col("predicted"), F.lit(False)).alias("correct"))
 
 
 def accuracy(outcome: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ class Study:
 
     @cached_property
     def features(self) -> FeatureCache:
-        return FeatureCache(self.docs, self.stop_words, [self.key, "class_id", "category"])
+        return FeatureCache(self.docs, self.stop_words, [self.key, "class_id"])
 
     def vectors(self, ngram: int, stop_list: str | None) -> DataFrame:
         return self.features.vectors(ngram, stop_list)
@@ -125,8 +125,7 @@ class Study:
         model = train(vectors, split, config, self.codes, self.key)
         batch = test_batch(vectors, split)
         u = unseen_count(model, batch, batch_in_fit=config.fit_scope == "all")
-        scored = predict(score_batch(model, batch, u, self.key, carry=["class_id", "category"]),
-                         model.class_ids)
+        scored = predict(score_batch(model, batch, u, self.key, carry=["class_id"]), model.class_ids)
         ev = Evaluation(config, split, model, u, batch, scored, outcomes(scored, self.key))
         self._evals[config] = ev
         return ev
