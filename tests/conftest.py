@@ -6,6 +6,10 @@ import pytest
 from polarity.session import build_session, checkpoint_dir
 
 
+def pytest_configure(config):
+    config.addinivalue_line("markers", "slow: leaderboard-sized checks (deselect with -m 'not slow')")
+
+
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
     return os.environ["TEST_DATA_DIR"]
