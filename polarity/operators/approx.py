@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from polarity.operators.features import explode_vectors
 
-# Relative standard deviation of the distinct-count sketches: a quarter of
-# the 2% tolerance these estimates are held to.
-DISTINCT_RSD = 0.005
+# log2 of the register count of the distinct-count sketches: 2^16 registers
+# give a relative standard error of about 0.4%, a fifth of the 2% these
+# estimates are held to, in a 32 KiB sketch per task and class.
+DISTINCT_LG_K = 16
 
 
 def distinct_terms_per_class(vectors: DataFrame, out: str) -> DataFrame:
-    """class_id, <out>: estimated number of distinct terms per class (HyperLogLog++)."""
+    """class_id, <out>: estimated number of distinct terms per class.
+
+    Each task folds its terms into one HyperLogLog sketch per class (exact
+    while a sketch is small), so only sketches cross the network however
+    many reviews and terms there are; the sketches are merged per class.
+    """
     return (explode_vectors(vectors, ["class_id"])
-            .groupBy("class_id").agg(F.approx_count_distinct("term", DISTINCT_RSD).cast("long").alias(out)))
+            .groupBy("class_id")
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("term", DISTINCT_LG_K)).cast("long").alias(out)))
 
 
 def top_terms_per_class(vectors: DataFrame, k: int) -> DataFrame:

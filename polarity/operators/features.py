@@ -7,6 +7,8 @@ meet (vocabulary statistics, training sums, the scoring join).
 
 from __future__ import annotations
 
+import threading
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -79,14 +81,16 @@ class FeatureCache:
         self.stop_lookup = stop_lookup
         self.keep = keep
         self._cache: dict[tuple, DataFrame] = {}
+        self._lock = threading.Lock()
 
     def vectors(self, ngram: int, stop_list: str | None) -> DataFrame:
         k = (ngram, stop_list)
-        if k not in self._cache:
-            words = self.stop_lookup(stop_list) if stop_list else None
-            v = term_vectors(self.docs, ngram, words, keep=self.keep)
-            self._cache[k] = v.persist(StorageLevel.MEMORY_AND_DISK)
-        return self._cache[k]
+        with self._lock:
+            if k not in self._cache:
+                words = self.stop_lookup(stop_list) if stop_list else None
+                v = term_vectors(self.docs, ngram, words, keep=self.keep)
+                self._cache[k] = v.persist(StorageLevel.MEMORY_AND_DISK)
+            return self._cache[k]
 
     def release(self):
         for v in self._cache.values():
