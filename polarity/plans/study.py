@@ -131,22 +131,30 @@ class Study:
         self._evals[config] = ev
         return ev
 
-    def reports(self, configs: list[NBConfig | str], parallel: int = 4) -> list[dict]:
-        """``report()`` of every configuration, in the order given.
-
-        Configurations are independent once the label codes and splits
-        exist, so up to ``parallel`` of them run their Spark jobs at the
-        same time; the scheduler interleaves their stages, which keeps the
-        executors busy while one configuration waits on a small job.
-        """
+    def _concurrently(self, configs: list[NBConfig | str], work, parallel: int) -> list:
         configs = [self.config(c) if isinstance(c, str) else c for c in configs]
         _ = self.codes, self.features
         for size in {c.test_size for c in configs}:
             self.split(size)
         if parallel <= 1 or len(configs) <= 1:
-            return [self.evaluate(c).report() for c in configs]
+            return [work(c) for c in configs]
         with ThreadPoolExecutor(max_workers=min(parallel, len(configs))) as pool:
-            return list(pool.map(lambda c: self.evaluate(c).report(), configs))
+            return list(pool.map(work, configs))
+
+    def evaluate_all(self, configs: list[NBConfig | str], parallel: int = 4) -> list[Evaluation]:
+        """``evaluate`` every configuration, in the order given.
+
+        Configurations are independent once the label codes and splits
+        exist, so up to ``parallel`` of them run their Spark jobs at the
+        same time; the scheduler interleaves their stages, which keeps the
+        executors busy while one configuration waits on a small job.
+        """
+        return self._concurrently(configs, self.evaluate, parallel)
+
+    def reports(self, configs: list[NBConfig | str], parallel: int = 4) -> list[dict]:
+        """``report()`` of every configuration, in the order given, computed
+        concurrently as in ``evaluate_all``."""
+        return self._concurrently(configs, lambda c: self.evaluate(c).report(), parallel)
 
     def release(self):
         for ev in self._evals.values():
