@@ -1,9 +1,13 @@
 """A held-out sentiment classifier for reviews labelled exactly 'pos' or 'neg'.
 
-Single-word TF-IDF Naive Bayes with add-one smoothing, fitted (vocabulary,
-idf and weights) on the training rows of the ordered split only.  Every
-test row is labelled, including texts without words, which get the more
-likely class by prior.
+Single-word TF-IDF Naive Bayes with add-one smoothing and the standard stop
+list removed, fitted (vocabulary, idf and weights) on the training rows of
+the ordered split only, so nothing about the held-out rows, not even their
+words, reaches the model.  Stop words carry little sentiment but dominate
+the weight sums; removing them was the more accurate of the single-word and
+word-pair, count and TF-IDF variants on every corpus size tried.  Every test
+row is labelled, including texts without words, which get the more likely
+class by prior.
 """
 
 from __future__ import annotations
@@ -16,19 +20,20 @@ from polarity.operators.scoring import predict, score_batch, unseen_count
 from polarity.plans.study import Study
 
 SENTIMENT_LABELS = ("pos", "neg")
-BASE_CONFIG = "nb_unigram_tfidf"
+BASE_CONFIG = "nb_unigram_nostop_tfidf"
 
 
-def sentiment_predictions(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:
+def sentiment_predictions(spark: SparkSession, data_dir: str, test_size: float = 0.2,
+                          base_config: str = BASE_CONFIG) -> DataFrame:
     """review_id, label, predicted_label for every held-out pos/neg review."""
     st = Study(spark, data_dir)
     split = st.split(test_size)
     ids = [c.class_id for c in st.codes.codes if c.label in SENTIMENT_LABELS]
     labels = {c.class_id: c.label for c in st.codes.codes}
-    v = st.vectors(1, None).where(F.col("class_id").isin(ids))
+    config = st.config(base_config).with_(name="holdout_sentiment", fit_scope="train", test_size=test_size)
+    v = st.vectors(config.ngram, config.stop_list).where(F.col("class_id").isin(ids))
     counts = v.agg(F.count("*").alias("n"), F.count_if(split.is_test()).alias("t")).collect()[0]
     sub = Split(counts["n"], counts["t"], split.cut, st.key)
-    config = st.config(BASE_CONFIG).with_(name="holdout_sentiment", fit_scope="train", test_size=test_size)
     model = train(v, sub, config, st.codes, st.key)
     test = v.where(split.is_test())
     u = unseen_count(model, test.where(F.col("n_terms") > 0))
