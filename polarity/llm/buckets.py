@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-BLOCK = 500
+BLOCK = 2_000
 LINKS = "id long, n_links long, root long"
 #: Links of payloads within one set or between two: rows and columns that are alike.
 Compare = Callable[[list[bytes], list[bytes]], np.ndarray]

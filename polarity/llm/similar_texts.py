@@ -28,7 +28,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.996
 RUNS = math.ceil(math.log(1 / (1 - RECALL)) / SIMILARITY)
-SMALL_BUCKET = 200
+SMALL_BUCKET = 1_000
 SPLIT_PICKS = 3.0      # picks for each split of a large bucket
 WORD = re.compile(r"[^\W_]+")
 MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -53,6 +53,9 @@ def mix(x: np.ndarray, seed: int) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+FACTORS = mix(np.arange(1, RUNS + 1, dtype=np.uint64), 0) | np.uint64(1)
+
+
 def shingle_set(text: str | None) -> np.ndarray:
     """Sorted distinct hashes of each SHINGLE words; of all words if there are fewer; none without words."""
     words = WORD.findall((text or "").lower())
@@ -64,18 +67,22 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(joined)
 
 
+def picked(shingles: np.ndarray, factor: np.uint64, expected: float) -> np.ndarray:
+    """The shingles whose product with an odd ``factor`` is small: ``expected`` of a set on average."""
+    return shingles[shingles * factor <= np.uint64(min(2**64 - 1, int(expected * 2**64) // len(shingles)))]
+
+
 def paths(shingles: np.ndarray) -> list[dict]:
     """The buckets that a set goes to, each with those that replace it if it has to be split."""
     if not len(shingles):
         return []
     found = []
-    share = 2.0**64 / len(shingles)
-    for run in range(RUNS):
-        for pick in shingles[mix(shingles, run + 100).astype(float) <= share]:
-            bucket = int(mix(pick[None], run + 200)[0])
-            further = shingles[mix(shingles, bucket).astype(float) <= SPLIT_PICKS * share]
-            found.append({"bucket": bucket, "split": mix(further, bucket + 1).view(np.int64)})
-    return [{"bucket": int(np.uint64(p["bucket"]).astype(np.int64)), "split": p["split"]} for p in found]
+    for run, factor in enumerate(FACTORS):
+        for pick in picked(shingles, factor, 1.0):
+            bucket = mix(pick[None], run)
+            further = picked(shingles, bucket[0] | np.uint64(1), SPLIT_PICKS)
+            found.append({"bucket": int(bucket.view(np.int64)[0]), "split": mix(further ^ bucket, RUNS).view(np.int64)})
+    return found
 
 
 def similar(left: list[bytes], right: list[bytes]) -> np.ndarray:
