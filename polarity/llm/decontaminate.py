@@ -85,10 +85,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     index = (items.withColumn("item_fingerprint", simhash(F.col("item_shingles")))
              .withColumn("at", F.explode(blocks(F.col("item_fingerprint"))))
              .withColumn("mask", F.explode(F.lit(NEAR)))
-             .select("item_id", "item_shingles", "item_fingerprint", "n", "at.block", F.col("at.value").bitwiseXOR(F.col("mask")).alias("value")))
+             .select("item_id", "item_fingerprint", "n", "at.block", F.col("at.value").bitwiseXOR(F.col("mask")).alias("value")))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
-    near = probes.join(index, ["n", "block", "value"]).where(distance <= RADIUS)
-    found = near.withColumn("similarity", similarity(F.col("shingles"), F.col("item_shingles"), F.col("n"), F.col("n")))
+    near = (probes.join(index, ["n", "block", "value"]).where(distance <= RADIUS)
+            .select("doc_id", "start", "shingles", "item_id", "n").distinct())
+    found = near.join(items, ["item_id", "n"]).withColumn("similarity", similarity(F.col("shingles"), F.col("item_shingles"), F.col("n"), F.col("n")))
     best = F.max(F.struct("similarity", -F.col("start")))
     return (found.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.similarity"))
