@@ -8,7 +8,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, functions as F
 
 from polarity.functions.ordering import key_at, with_positions
-from polarity.functions.sizing import MAX_CLASSES, collect_bounded
+from polarity.functions.sizing import MAX_CLASSES, broadcast_if_bounded, collect_bounded
+from polarity.session import checkpoint_dir
+
+
+def number_labels(docs: DataFrame, key: str = "review_id") -> DataFrame:
+    """label, class_id, n_docs, first_<key>: any number of labels, numbered 0, 1, 2, ...
+    by first appearance.  Labels compare exactly as stored; nulls get no number."""
+    checkpoint_dir(docs.sparkSession)
+    first = f"first_{key}"
+    labels = (docs.where(F.col("label").isNotNull()).groupBy("label")
+              .agg(F.min(key).alias(first), F.count("*").alias("n_docs")).checkpoint())
+    return with_positions(labels, first, "class_id").select("label", "class_id", "n_docs", first)
+
+
+def attach_class_ids(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Add each row's class_id from a ``number_labels`` table; null for a null label."""
+    numbers = labels.select("label", "class_id")
+    return docs.join(broadcast_if_bounded(numbers, numbers.count()), "label", "left")
 
 
 @dataclass(frozen=True)
@@ -20,7 +37,7 @@ class LabelCode:
 
 
 class LabelCodes:
-    """Class numbering: labels numbered 0, 1, 2, ... by first appearance.
+    """Class numbering of a model's labels: numbered 0, 1, 2, ... by first appearance.
 
     Labels compare exactly as stored.  The table has one row per distinct
     label, so it is small and lives on the driver.
@@ -71,7 +88,7 @@ class LabelCodes:
 
 def encode_labels(corpus: DataFrame, key: str = "review_id") -> DataFrame:
     """label, class_id, n_docs, first_review_id for each distinct corpus label."""
-    return LabelCodes.fit(corpus, key).to_df(corpus.sparkSession)
+    return number_labels(corpus, key)
 
 
 def with_class_ids(corpus: DataFrame, codes: LabelCodes, label_col: str = "label") -> DataFrame:

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from polarity.operators.corpus import ordered_split as split_rows, preview
+from polarity.operators.corpus import number_labels, ordered_split as split_rows, preview
 from polarity.plans.study import Study
 from polarity.plans.sqlparts import corpus_ctes, terms_ctes
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """label, class_id, n_docs, first_review_id."""
-    st = Study(spark, data_dir)
-    return st.codes.to_df(spark)
+    return number_labels(Study(spark, data_dir).corpus)
 
 
 def ordered_split(spark: SparkSession, data_dir: str, test_size: float = 0.2) -> DataFrame:

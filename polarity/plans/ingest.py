@@ -45,7 +45,7 @@ def write_corpus(spark: SparkSession, lines: DataFrame, out_root: str) -> str:
     version = os.path.join(out_root, f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}")
     corpus.write.parquet(os.path.join(version, "corpus"))
     quarantine.write.parquet(os.path.join(version, "quarantine"))
-    codes.to_df(spark).select("label", "class_id").coalesce(1).write.parquet(os.path.join(version, "labels"))
+    codes.select("label", "class_id").coalesce(1).write.parquet(os.path.join(version, "labels"))
     return version
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from polarity.functions.ordering import with_positions
-from polarity.operators.corpus import LabelCodes
+from polarity.operators.corpus import number_labels, attach_class_ids
 
 LINE_SCHEMA = "line_id long, file_name string, line_no int, received_at timestamp, value string"
 RECORD_COLUMNS = ["line_id", "file_name", "line_no", "doc_id", "category", "label", "source_id",
@@ -66,10 +66,10 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
         "line_id", "file_name", "line_no", "value", F.lit(TOO_FEW_FIELDS).alias("reason"))
 
 
-def load_records(lines: DataFrame) -> tuple[DataFrame, DataFrame, LabelCodes]:
+def load_records(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse raw lines into a class-numbered corpus.
 
-    Returns (corpus, quarantine, label codes).  The corpus has one row per
+    Returns (corpus, quarantine, numbered labels).  The corpus has one row per
     well-formed line (RECORD_COLUMNS); labels are numbered by first
     appearance in doc_id order.  The quarantine holds the malformed_lines rows.
     """
@@ -77,8 +77,8 @@ def load_records(lines: DataFrame) -> tuple[DataFrame, DataFrame, LabelCodes]:
     numbered = with_positions(kept.select("line_id", "file_name", "line_no", "value"), "line_id", "doc_id")
     parsed = parse_fields(numbered)
     recs = records(parsed, ["line_id", "file_name", "line_no", "doc_id"])
-    codes = LabelCodes.fit(recs, key="doc_id")
-    corpus = recs.withColumn("class_id", codes.class_column("label")).select(*RECORD_COLUMNS)
+    codes = number_labels(recs, "doc_id")
+    corpus = attach_class_ids(recs, codes).select(*RECORD_COLUMNS)
     quarantine = parsed.where(~F.col("well_formed")).select(
         "line_id", "file_name", "line_no", "value", F.lit(TOO_FEW_FIELDS).alias("reason"))
     return corpus, quarantine, codes

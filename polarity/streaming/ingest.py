@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from polarity.functions.ordering import with_positions
-from polarity.operators.corpus import LabelCodes
+from polarity.operators.corpus import number_labels, attach_class_ids
 from polarity.sources import lines as L
 from polarity.streaming.common import batch_folder, read_stream, run_to_end
 
@@ -48,8 +48,7 @@ def corpus_view(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     numbered = with_positions(ingested_lines(spark, root), "line_id", "doc_id")
     parsed = L.parse_fields(numbered)
     recs = L.records(parsed, ["line_id", "file_name", "line_no", "doc_id"])
-    codes = LabelCodes.fit(recs, key="doc_id")
-    corpus = recs.withColumn("class_id", codes.class_column("label")).select(*L.RECORD_COLUMNS)
+    corpus = attach_class_ids(recs, number_labels(recs, "doc_id")).select(*L.RECORD_COLUMNS)
     quarantine = parsed.where(~F.col("well_formed")).select(
         "line_id", "file_name", "line_no", "value", F.lit(L.TOO_FEW_FIELDS).alias("reason"))
     return corpus, quarantine

@@ -22,6 +22,14 @@ def frame(spark):
     return spark.createDataFrame([(i, f, n, t, v) for i, f, n, v in RAW], L.LINE_SCHEMA)
 
 
+def test_any_number_of_labels(spark):
+    # made-up lines whose label field holds a word of the text
+    rows = [(i, "f", i, datetime(2026, 1, 1), f"books w{i % 1500} {i}.txt fine") for i in range(3000)]
+    corpus, _, labels = L.load_records(spark.createDataFrame(rows, L.LINE_SCHEMA))
+    assert labels.count() == 1500
+    assert corpus.where("class_id != doc_id % 1500 or class_id is null").count() == 0 and corpus.count() == 3000
+
+
 def test_read_and_parse(spark):
     lines = frame(spark)
     numbered = {r.line_id: r for r in L.read_lines(lines).collect()}
@@ -44,6 +52,6 @@ def test_malformed_and_labels(spark):
     assert bad == {4: "too_few_fields", 9: "too_few_fields"}
     corpus, quarantine, codes = L.load_records(lines)
     assert quarantine.count() == 2
-    labels = {c.label: c.class_id for c in codes.codes}
+    labels = {c.label: c.class_id for c in codes.collect()}
     assert labels == {"pos": 0, "b": 1, "": 2}
     assert {r.line_id: r.class_id for r in corpus.collect()}[8] == 2
