@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from polarity.sources.tables import read_table
 
 # The published split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
 # Bytes 0..255 as characters without spaces or controls; any one-to-one map will do.
 BYTE_CHARS = [chr(0x100 + b) for b in range(256)]
 
@@ -52,17 +53,18 @@ class ByteBPE:
         byte_of = {ord(c): b for b, c in enumerate(BYTE_CHARS)}
         self.bytes_of = [self.model.id_to_piece(i).translate(byte_of).encode("latin-1")
                          for i in range(1, self.model.vocab_size())]
+        self.packed = [struct.pack("<I", max(0, i - 1)) for i in range(self.model.vocab_size())]
         self.split = regex.compile(PATTERN).findall
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        words, known = self.split(text or ""), self.known
+        words, known, packed = self.split(text or ""), self.known, self.packed
         if new := list({w for w in words if w not in known}):
             mapped = [w.encode().decode("latin-1").translate(BYTE_CHARS) for w in new]
             for word, ids in zip(new, self.model.encode(mapped, num_threads=1)):
-                known[word] = (np.array(ids, "<u4") - np.uint32(1)).astype("<u4").tobytes()
+                known[word] = b"".join([packed[i] for i in ids])
         return b"".join([known[w] for w in words])
 
     def decode(self, ids: bytes | None) -> bytes:
