@@ -146,8 +146,8 @@ def document_pii(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = find_pii(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    base = F.filter("pii", lambda s: s.kind.isin(BASE_KINDS))
+    of_kinds = lambda *kinds: F.filter("pii", lambda s: s.kind.isin(*kinds))
     return found.select(
         "doc_id",
-        *(F.size(F.filter("pii", lambda s, kind=kind: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
-        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("pii")).alias("spans"))
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(joined(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"), joined(F.col("pii")).alias("spans"))

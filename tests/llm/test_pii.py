@@ -1,5 +1,6 @@
 """Personal data: the base kinds against plain regular expressions, the others by example."""
 
+import hashlib
 import re
 
 from hypothesis import given, settings, strategies as st
@@ -49,3 +50,16 @@ def test_columns(spark):
     masked = {r.doc_id: r.text for r in pii.mask_pii(df).collect()}
     assert masked == {1: None, 2: "", 3: "🙂 <email>"}
     assert pii.mask_pii(df.limit(0)).columns == df.columns
+
+
+def test_document_report(spark, scratch):
+    texts = {1: None, 2: "", 3: "10.0.0.1 🙂 a@b.cd", 4: "password=abcdefgh1 +1 (212) 555-0100, x@y.example x@y.example"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: r for r in pii.document_pii(spark, scratch).collect()}
+    written = lambda spans: ",".join(f"{kind}:{a}:{b}" for kind, a, b in spans)
+    for doc_id, text in texts.items():
+        row, base = rows.pop(doc_id), plain(text or "")
+        assert {k: row[f"n_{k}"] for k in PLAIN} == {k: sum(s[0] == k for s in base) for k in PLAIN}
+        assert row.base_sha256 == hashlib.sha256(written(base).encode()).hexdigest()
+        assert row.spans == written(pii.find_spans(text))
+    assert not rows
