@@ -1,87 +1,68 @@
-"""Exact positions in key order without sorting the whole table in one task.
-
-Spark rows carry no position, but the corpus is ordered by a unique key.
-The key range is cut into buckets of bounded size at approximate quantiles;
-the bucket row counts (one small row each) give every bucket its offset, and
-a window ranks rows within their own bucket only.  The result is the exact
-0-based rank of each row, computed by many tasks in parallel.
-"""
+"""Exact positions in key order without sorting the whole table in one task."""
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window, functions as F
-
-from polarity.functions.sizing import collect_bounded
-
-# Rows a single bucket may hold.  A bucket is ranked by one task, so this
-# bounds that task's sort.
-ROWS_PER_BUCKET = 2_000_000
-
-
-def order_number(df: DataFrame, key: str):
-    """A number that never decreases as ``key`` increases.
+from pyspark.sql import DataFrame, functions as F
 
-    Numbers stand for themselves; a string is read through the first seven
-    bytes of its UTF-8 form (Spark orders strings by those bytes), so equal
-    prefixes share a number and are told apart by the final sort.
-    """
-    if dict(df.dtypes)[key] == "string":
-        head = F.rpad(F.substring(F.hex(F.encode(F.col(key), "UTF-8")), 1, 14), 14, "0")
-        return F.conv(head, 16, 10).cast("long").cast("double")
-    return F.col(key).cast("double")
+from polarity.session import checkpoint_dir
 
+# Keys that one task ranks.  Only keys are ranked, never the rows they belong to.
+ROWS_PER_BUCKET = 1_000_000
 
-def _bucketed(df: DataFrame, key: str, n: int, rows_per_bucket: int):
-    """Return (df with _bucket, offsets {bucket: rows before it}) or (None, None) for one bucket."""
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        return None, None
-    probes = [i / buckets for i in range(1, buckets)]
-    numbered = df.withColumn("_key_d", order_number(df, key))
-    cuts = sorted(set(numbered.approxQuantile("_key_d", probes, 1.0 / (4 * buckets))))
-    splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
-    bucketizer = Bucketizer(splits=splits, inputCol="_key_d", outputCol="_bucket")
-    b = bucketizer.transform(numbered).drop("_key_d")
-    counts = collect_bounded(b.groupBy("_bucket").count(), len(splits), "bucket counts")
-    offsets, running = {}, 0
-    for row in sorted(counts, key=lambda r: r["_bucket"]):
-        offsets[row["_bucket"]] = running
-        running += row["count"]
-    return b, offsets
+# Keys left when the search for one position ends with a sort.
+KEYS_TO_SORT = 100_000
+PIVOTS = 63
 
 
 def with_positions(df: DataFrame, key: str, out: str = "position", n: int | None = None,
                    rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Add ``out``: the exact 0-based rank of each row by the unique ``key``."""
-    if n is None:
-        n = df.count()
-    b, offsets = _bucketed(df, key, n, rows_per_bucket)
-    if b is None:
-        # At most rows_per_bucket rows: one task may rank them.
-        return df.withColumn(out, (F.row_number().over(Window.orderBy(key)) - 1).cast("long"))
+    """Add ``out``: the exact 0-based rank of each row by ``key``, which is unique and never null.
+
+    The keys alone are dealt out by range and sorted within their ranges; the
+    row counts of the ranges give each its offset, and the ranks are joined back.
+    """
     spark = df.sparkSession
-    off = spark.createDataFrame(sorted(offsets.items()), "_bucket double, _offset long")
-    w = Window.partitionBy("_bucket").orderBy(key)
-    return (b.join(F.broadcast(off), "_bucket")
-             .withColumn(out, (F.col("_offset") + F.row_number().over(w) - 1).cast("long"))
-             .drop("_bucket", "_offset"))
+    checkpoint_dir(spark)
+    buckets = max(1, math.ceil((df.count() if n is None else n) / rows_per_bucket))
+    numbered = F.monotonically_increasing_id()  # the partition above 33 bits of row number
+    placed = (df.select(key).repartitionByRange(buckets, key).sortWithinPartitions(key)
+                .select(key, numbered.alias("_at")).checkpoint())
+    placed = placed.select(key, F.shiftright("_at", 33).alias("_bucket"), (F.col("_at") % (1 << 33)).alias("_row"))
+    offsets, before = [], 0
+    for bucket, rows in sorted(tuple(r) for r in placed.groupBy("_bucket").count().collect()):
+        offsets.append((bucket, before))
+        before += rows
+    offset = spark.createDataFrame(offsets, "_bucket long, _offset long")
+    ranks = placed.join(F.broadcast(offset), "_bucket").select(key, (F.col("_offset") + F.col("_row")).alias(out))
+    return df.join(ranks, key).select(*df.columns, out)
 
 
-def key_at(df: DataFrame, key: str, k: int, n: int | None = None,
-           rows_per_bucket: int = ROWS_PER_BUCKET):
-    """The value of ``key`` at 0-based position ``k`` in key order, or None."""
-    if n is None:
-        n = df.count()
-    if k < 0 or k >= n:
+def key_at(df: DataFrame, key: str, k: int, n: int | None = None, keys_to_sort: int = KEYS_TO_SORT):
+    """The value of ``key`` at 0-based position ``k`` in key order (nulls first), or None.
+
+    Pivots drawn by hash cut the keys into parts; the part that holds the
+    position is cut again until few keys are left.  A key that equals a pivot
+    has a part of its own, so repeated keys end the search at once.
+    """
+    keys = df.select(F.col(key).alias("key"))
+    n = keys.count() if n is None else n
+    if not 0 <= k < n:
         return None
-    keys = df.select(key)
-    b, offsets = _bucketed(keys, key, n, rows_per_bucket)
-    if b is not None:
-        bucket = max(bk for bk, off in offsets.items() if off <= k)
-        keys = b.where(F.col("_bucket") == bucket).select(key)
-        k -= offsets[bucket]
-    row = keys.orderBy(key).offset(k).limit(1).collect()
-    return row[0][0] if row else None
+    while n > keys_to_sort:
+        drawn = keys.where("key IS NOT NULL").orderBy(F.xxhash64("key"), "key").limit(PIVOTS).collect()
+        pivots = sorted({r["key"] for r in drawn})
+        if not pivots:
+            return None
+        given = F.array(*map(F.lit, pivots))
+        part = F.size(F.filter(given, lambda p: p < F.col("key"))) + F.size(F.filter(given, lambda p: p <= F.col("key")))
+        for chosen, n in sorted(tuple(r) for r in keys.groupBy(part.alias("part")).count().collect()):
+            if k < n:
+                break
+            k -= n
+        if chosen % 2:
+            return pivots[chosen // 2]
+        keys = keys.where(part == chosen)
+    row = keys.orderBy("key").offset(k).limit(1).collect()
+    return row[0]["key"] if row else None

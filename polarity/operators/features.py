@@ -12,8 +12,10 @@ import threading
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
+from polarity.functions.ordering import key_at
 from polarity.functions.sizing import broadcast_if_bounded
 from polarity.functions.text import remove_words, terms, tokenize, with_term_counts
+from polarity.session import checkpoint_dir
 
 
 def review_tokens(df: DataFrame, key: str = "review_id", text: str = "text") -> DataFrame:
@@ -107,12 +109,23 @@ def term_statistics(pairs: DataFrame) -> DataFrame:
 def cap_vocabulary(stats: DataFrame, max_features: int | None) -> DataFrame:
     """Keep the ``max_features`` terms with the highest total, ties to the smaller term.
 
-    Spark plans this as a per-task top-k followed by one merge, so only
-    ``max_features`` rows per task cross the network.
+    The total and, among its ties, the term at the cut are looked up first;
+    a filter then keeps what lies before them, in as many tasks as there are.
     """
     if max_features is None:
         return stats
-    return stats.orderBy(F.desc("total"), F.asc("term")).limit(max_features)
+    checkpoint_dir(stats.sparkSession)
+    stats = stats.checkpoint()  # one row per term, read several times below
+    n = stats.count()
+    if n <= max_features:
+        return stats
+    if max_features <= 0:
+        return stats.limit(0)
+    least = key_at(stats, "total", n - max_features, n)
+    tied = stats.where(F.col("total") == least)
+    above = stats.where(F.col("total") > least).count()
+    last = key_at(tied, "term", max_features - above - 1)
+    return stats.where((F.col("total") > least) | ((F.col("total") == least) & (F.col("term") <= last)))
 
 
 def with_rank(capped: DataFrame) -> DataFrame:

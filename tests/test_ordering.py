@@ -1,6 +1,7 @@
 from pyspark.sql import Window, functions as F
 
 from polarity.functions.ordering import key_at, with_positions
+from polarity.operators.features import cap_vocabulary
 
 
 def test_positions_across_buckets_match_a_global_rank(spark):
@@ -21,7 +22,22 @@ def test_string_keys_with_shared_prefixes(spark):
 
 def test_key_at(spark):
     df = spark.range(0, 1000).select((F.col("id") * 3).alias("k"))
-    assert key_at(df, "k", 0, rows_per_bucket=100) == 0
-    assert key_at(df, "k", 500, rows_per_bucket=100) == 1500
-    assert key_at(df, "k", 999, rows_per_bucket=100) == 2997
-    assert key_at(df, "k", 1000, rows_per_bucket=100) is None
+    for k in (0, 500, 999):
+        assert key_at(df, "k", k, keys_to_sort=10) == key_at(df, "k", k) == 3 * k
+    assert key_at(df, "k", 1000) is None
+
+
+def test_key_at_with_repeated_and_null_keys(spark):
+    words = [None] * 3 + ["a"] * 200 + ["b", "é", "prefix1", "prefix2"] + ["zz"] * 50
+    df = spark.createDataFrame([(w,) for w in words], "w string").repartition(3)
+    want = sorted(words, key=lambda w: (w is not None, (w or "").encode()))
+    for k in (0, 3, 202, 203, 204, 205, 206, 207, 256):
+        assert key_at(df, "w", k, keys_to_sort=2) == want[k]
+
+
+def test_capped_vocabulary_with_many_ties_at_the_cut(spark):
+    rows = [(f"t{i:03d}", 9 if i % 50 == 0 else 2 if i % 3 else 1) for i in range(600)]
+    stats = spark.createDataFrame(rows, "term string, total long").repartition(4)
+    ranked = [t for t, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    for cap in (0, 1, 12, 13, 300, 599, 600, 700):
+        assert {r.term for r in cap_vocabulary(stats, cap).collect()} == set(ranked[:cap])
