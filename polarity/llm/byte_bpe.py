@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import struct
 
 import numpy as np
@@ -23,6 +24,8 @@ from polarity.sources.tables import read_table
 
 # The published split pattern of the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts that are all ASCII, which the standard library splits twice as fast.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
 REMEMBERED_WORDS = 500_000
 # Bytes 0..255 as characters without spaces or controls; any one-to-one map will do.
 BYTE_CHARS = [chr(0x100 + b) for b in range(256)]
@@ -54,13 +57,14 @@ class ByteBPE:
         self.bytes_of = [self.model.id_to_piece(i).translate(byte_of).encode("latin-1")
                          for i in range(1, self.model.vocab_size())]
         self.packed = [struct.pack("<I", max(0, i - 1)) for i in range(self.model.vocab_size())]
-        self.split = regex.compile(PATTERN).findall
+        self.split, self.split_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN).findall
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str | None) -> bytes:
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        words, known, packed = self.split(text or ""), self.known, self.packed
+        text = text or ""
+        words, known, packed = (self.split_ascii if text.isascii() else self.split)(text), self.known, self.packed
         if new := list({w for w in words if w not in known}):
             mapped = [w.encode().decode("latin-1").translate(BYTE_CHARS) for w in new]
             for word, ids in zip(new, self.model.encode(mapped, num_threads=1)):
