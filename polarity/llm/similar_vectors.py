@@ -22,7 +22,7 @@ from polarity.sources.tables import read_table
 
 SIMILARITY = 0.98
 TREES = 5
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 20_000    # vectors that the trees are fitted on, about
 LEAF_ROWS = 1_000       # vectors of all labels that a leaf should hold
 OVERLAP = 0.05          # share of a node's vectors on either side of a split that go both ways
 
@@ -72,11 +72,11 @@ def near_duplicates(vectors: DataFrame, vector: str = "embedding") -> DataFrame:
     good = F.coalesce((size > 0) & (size < float("inf")) & F.col("label").isNotNull(), F.lit(False))
     checked = vectors.select("vec_id", F.col("label").cast("string").alias("label"), F.col(vector).alias("v"), good.alias("good"))
     usable = checked.where("good")
-    lengths = [r[0] for r in usable.groupBy(F.size("v")).count().orderBy(F.desc("count")).collect()]
-    total = usable.count()
-    rows = usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_ROWS).select("v").collect()
+    lengths = dict(usable.groupBy(F.size("v")).count().collect())
+    total = sum(lengths.values())
+    rows = usable.select("v").sample(min(1.0, SAMPLE_ROWS / max(1, total)), seed=1).collect()
     random, forests = np.random.default_rng(1), {}
-    for n in lengths:
+    for n in sorted(lengths):
         sample = np.array([r["v"] for r in rows if len(r["v"]) == n], float).reshape(-1, n)
         sample /= np.linalg.norm(sample, axis=1, keepdims=True)
         forests[n] = [fit_tree(sample, LEAF_ROWS * len(rows) / total, random) for _ in range(TREES)]
