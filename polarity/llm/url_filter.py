@@ -16,6 +16,8 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from polarity.operators.features import cap_vocabulary
+from polarity.session import checkpoint_dir
 from polarity.sources.tables import read_table
 
 #: (verdict, host/path): fits the host and its subdomains where the path starts alike.
@@ -58,10 +60,11 @@ def word_counts(html: DataFrame, column: str = "html") -> tuple[dict[str, int],
     """Counts of the most frequent words of all pages' visible text, and the total of all words."""
     text = F.regexp_replace(F.lower(column), r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&[a-z]+;", " ")
     words = html.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word")).where(F.length("word") > 0)
-    counts = words.groupBy("word").count()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    top = counts.where(F.length("word") <= LONGEST_WORD).orderBy(F.desc("count"), "word").limit(MAX_WORDS).collect()
-    return {r["word"]: r["count"] for r in top}, total
+    checkpoint_dir(html.sparkSession)
+    counts = words.groupBy(F.col("word").alias("term")).agg(F.count("*").alias("total")).checkpoint()
+    total = counts.agg(F.sum("total")).first()[0] or 0
+    top = cap_vocabulary(counts.where(F.length("term") <= LONGEST_WORD), MAX_WORDS).collect()
+    return {r["term"]: r["total"] for r in top}, total
 
 
 class HostWords:
@@ -112,14 +115,17 @@ def fit_bayes(examples: DataFrame) -> dict[str, float]:
 
     Counts cover all examples, with add-one smoothing; the most frequent MAX_WORDS tokens are kept.
     """
-    rows = examples.agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")).first()
-    counts = (examples.select("blocked", F.explode("tokens").alias("token")).groupBy("token")
-              .agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good")))
-    sums = counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("n")).first()
+    checkpoint_dir(examples.sparkSession)
+    marked = F.concat(F.array(F.lit("")), "tokens")  # each example counts once under ""
+    counts = (examples.select("blocked", F.explode(marked).alias("term")).groupBy("term")
+              .agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good"), F.count("*").alias("total"))
+              .checkpoint())
+    odds = lambda r: math.log(((r["bad"] or 0) + 1) / ((r["good"] or 0) + 1))
+    prior = odds(counts.where("term = ''").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).first())
+    tokens = counts.where("term != ''")
+    sums = tokens.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("n")).first()
     spread = math.log(((sums["good"] or 0) + sums["n"] + 1) / ((sums["bad"] or 0) + sums["n"] + 1))
-    top = counts.orderBy(F.desc(F.col("bad") + F.col("good")), "token").limit(MAX_WORDS).collect()
-    return {"": math.log((rows["bad"] + 1) / (rows["good"] + 1))} | {
-        r["token"]: math.log((r["bad"] + 1) / (r["good"] + 1)) + spread for r in top}
+    return {r["term"]: odds(r) + spread for r in cap_vocabulary(tokens, MAX_WORDS).collect()} | {"": prior}
 
 
 def log_odds(tokens: Iterable[str], weights: dict[str, float]) -> float:
