@@ -147,7 +147,8 @@ def judge(docs: DataFrame, labels: DataFrame, site: str = "source", section: str
 
     named = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit(""))
     sigmoid = lambda z: 1 / (1 + F.exp(-z))
-    keyed: dict[str, Column] = {"_site": named(site), "_section": named(section), "_evidence": log_odds("text")}
+    evidence = F.coalesce(log_odds("text"), F.lit(0.0))  # never null, else a filter on keep would score each text twice
+    keyed: dict[str, Column] = {"_site": named(site), "_section": named(section), "_evidence": evidence}
     posteriors, groups = site_posteriors(docs.select(*(c.alias(k) for k, c in keyed.items())).withColumn("p", sigmoid(F.col("_evidence"))))
     judged = docs.withColumns(keyed).join(broadcast_if_bounded(posteriors, groups), ["_site", "_section"])
     judged = judged.withColumn("quality", sigmoid(F.col("_evidence") + F.col("_shift")))
