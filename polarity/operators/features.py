@@ -12,8 +12,8 @@ import threading
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window, functions as F
 
+from polarity.functions import sizing
 from polarity.functions.ordering import key_at
-from polarity.functions.sizing import broadcast_if_bounded
 from polarity.functions.text import remove_words, terms, tokenize, with_term_counts
 from polarity.session import checkpoint_dir
 
@@ -139,15 +139,41 @@ def idf_column(n_docs: int, doc_freq: str = "doc_freq"):
     return F.log((F.lit(1.0) + F.lit(float(n_docs))) / (F.lit(1.0) + F.col(doc_freq))) + F.lit(1.0)
 
 
+def join_terms(pairs: DataFrame, terms: DataFrame, n_terms: int, key: str, how: str = "inner") -> DataFrame:
+    """``pairs`` (key, term, ...) with the other columns of ``terms`` (term, doc_freq, ...).
+
+    A table of ``n_terms`` that is too large to send to every task is split: its
+    most frequent terms are sent, up to half the bound, and only the others meet
+    their pairs in a shuffle.  Pairs that are settled by then are dealt out by
+    ``key``, so no common word gathers in one task.
+    """
+    values = [c for c in terms.columns if c not in ("term", "doc_freq")]
+    bound = sizing.BROADCAST_ROW_LIMIT // max(1, len(values))
+    if n_terms <= bound:
+        return pairs.join(F.broadcast(terms.select("term", *values)), "term", how)
+    cut = key_at(terms, "doc_freq", n_terms - bound // 2 - 1, n_terms)
+    common = terms.where(F.col("doc_freq") > cut).select("term", F.struct(*values).alias("_common"))
+    others = terms.where(F.col("doc_freq") <= cut).select(F.col("term").alias("_at"), F.struct(*values).alias("_other"))
+    settled = F.col("_common").isNotNull() | F.col("term").isNull()
+    at = F.when(settled, F.concat(F.lit("#"), F.col(key).cast("string"))).otherwise(F.col("term"))  # no term has a #
+    found = F.coalesce("_common", "_other")
+    joined = pairs.join(F.broadcast(common), "term", "left").withColumn("_at", at).join(others, "_at", "left")
+    if how == "inner":
+        joined = joined.where(found.isNotNull())
+    return joined.select(*pairs.columns, *(found[c].alias(c) for c in values))
+
+
 def tfidf_pairs(pairs: DataFrame, idf: DataFrame, idf_rows: int | None,
                 key: str = "review_id") -> DataFrame:
     """Unit-length TF-IDF weights of exploded vectors.
 
     ``pairs`` holds key, term, count (and any other columns); ``idf`` holds
-    term, idf for the vocabulary.  Terms outside the vocabulary drop out, and
-    each review's norm runs over the surviving terms only.
+    term, idf for the vocabulary and, if its size ``idf_rows`` is given, doc_freq.
+    Terms outside the vocabulary drop out, and each review's norm runs over the
+    surviving terms only.
     """
-    x = (pairs.join(broadcast_if_bounded(idf.select("term", "idf"), idf_rows), "term")
-              .withColumn("_x", F.col("count") * F.col("idf")))
+    joined = (pairs.join(idf.select("term", "idf"), "term") if idf_rows is None
+              else join_terms(pairs, idf.select("term", "doc_freq", "idf"), idf_rows, key))
+    x = joined.withColumn("_x", F.col("count") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_x") * F.col("_x")).over(Window.partitionBy(key)))
     return x.withColumn("weight", F.col("_x") / norm).drop("_x")

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame, functions as F
 
 from polarity.functions.sizing import broadcast_if_bounded
-from polarity.operators.features import vector_terms
+from polarity.operators.features import join_terms, vector_terms
 from polarity.operators.corpus import Split
 from polarity.operators.model import NBModel, s_col
 
@@ -69,7 +69,8 @@ def score_batch(model: NBModel, batch: DataFrame, unseen: int, key: str = "revie
     cids = model.class_ids
     priors = {c.class_id: c.log_prior for c in model.classes}
     pairs = vector_terms(batch, [key, *carry, "m"], keep_empty)
-    joined = pairs.join(_model_side(model), "term", "left")
+    terms = model.terms.select("term", "doc_freq", *map(s_col, cids), F.lit(True).alias("_hit"))
+    joined = join_terms(pairs, terms, model.vocab_size, key, "left")
     firsts = [F.first(c).alias(c) for c in carry + ["m"]]
     z = model.totals(unseen)
     if model.config.smoothed:

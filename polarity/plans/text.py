@@ -12,6 +12,7 @@ from polarity.operators.features import (cap_vocabulary, explode_vectors, idf_co
                                          tfidf_pairs, vector_terms, with_rank)
 from polarity.plans.study import Study
 from polarity.plans.sqlparts import corpus_ctes, terms_ctes, tokens_sql
+from polarity.session import checkpoint_dir
 
 STANDARD_STOP_LIST = "standard"
 
@@ -82,7 +83,9 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """review_id, term, weight: unit-length TF-IDF weights of corpus words."""
     st = Study(spark, data_dir)
     pairs = explode_vectors(st.vectors(1, None), ["review_id"])
-    return tfidf_pairs(pairs, _idf(st), None).select("review_id", "term", "weight")
+    checkpoint_dir(spark)
+    idf = _idf(st).checkpoint()
+    return tfidf_pairs(pairs, idf, idf.count()).select("review_id", "term", "weight")
 
 
 # -- reference SQL (DuckDB, tables as views by name) ---------------------------

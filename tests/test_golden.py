@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from polarity.config import STANDARD_CONFIGS
+from polarity.functions import sizing
 from polarity.operators.explain import gaps, outcome_terms
 from polarity.operators.features import explode_vectors, idf_column, tfidf_pairs, term_statistics
 from polarity.operators.scoring import likelihoods_long, long_scores
@@ -41,6 +42,12 @@ def test_scores_match_hand_computed(study, name):
                 assert got[(review, c)] == pytest.approx(want, abs=1e-6)
 
 
+@pytest.mark.parametrize("name", ["nb_unigram_tfidf", "nb_bigram_unsmoothed"])
+def test_scores_of_a_vocabulary_too_large_to_broadcast(spark, monkeypatch, name):
+    monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", 12)
+    test_scores_match_hand_computed(Study(spark, tables=frames(spark)), name)
+
+
 @pytest.mark.parametrize("name", sorted(EXPECTED))
 def test_predictions(study, name):
     ev = study.evaluate(golden_config(name))
