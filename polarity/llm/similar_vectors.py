@@ -1,7 +1,8 @@
 """Find near-duplicate vectors with a forest of random-projection trees.
 
 A tree splits the space again and again at the median along a random direction.
-Vectors close to a split go to both sides.  Only vectors in the same leaf and
+Vectors close to a split go to both sides, so near copies stay together; a group
+of them that splits would not make smaller is left whole.  Only vectors in the same leaf and
 with the same label are compared, exactly and in double precision; the links of
 all trees are united.  The trees are fitted on a bounded sample, but every vector
 is placed in every tree.
@@ -21,10 +22,15 @@ from polarity.llm.components import components
 from polarity.sources.tables import read_table
 
 SIMILARITY = 0.98
-TREES = 5
+TREES = 2
 SAMPLE_ROWS = 20_000    # vectors that the trees are fitted on, about
 LEAF_ROWS = 1_000       # vectors of all labels that a leaf should hold
-OVERLAP = 0.05          # share of a node's vectors on either side of a split that go both ways
+DIRECTIONS = 8          # tried for each split
+#: Vectors up to this far from a split go both ways.  It is the distance of unit vectors
+#: that are just similar, and also the standard deviation of their distance along a random
+#: direction: a split parts them only where that is over twice as large as usual.
+OVERLAP = (2 - 2 * SIMILARITY) ** 0.5
+LARGEST_SIDE = 0.75     # share of a node's vectors; a node that no split makes smaller stays whole
 
 #: direction, lower and upper edge of the overlap, the two sides; None is a leaf.
 Node = tuple[np.ndarray, float, float, "Node", "Node"] | None
@@ -33,13 +39,16 @@ Node = tuple[np.ndarray, float, float, "Node", "Node"] | None
 def fit_tree(sample: np.ndarray, leaf_rows: float, random: np.random.Generator) -> Node:
     if len(sample) <= max(leaf_rows, 8):
         return None
-    direction = random.standard_normal(sample.shape[1])
-    along = sample @ direction
-    low, middle, high = np.quantile(along, [0.5 - OVERLAP, 0.5, 0.5 + OVERLAP])
-    below = along <= middle
-    if below.all():  # many equal vectors
+    directions = random.standard_normal((DIRECTIONS, sample.shape[1]))
+    along = sample @ directions.T
+    middle = np.median(along, axis=0)
+    left, right = along <= middle + OVERLAP, along >= middle - OVERLAP
+    larger = np.maximum(left.mean(0), right.mean(0))
+    best = int(larger.argmin())
+    if larger[best] > LARGEST_SIDE:  # near copies, mostly
         return None
-    return direction, low, high, fit_tree(sample[below], leaf_rows, random), fit_tree(sample[~below], leaf_rows, random)
+    return (directions[best], middle[best] - OVERLAP, middle[best] + OVERLAP,
+            fit_tree(sample[left[:, best]], leaf_rows, random), fit_tree(sample[right[:, best]], leaf_rows, random))
 
 
 def leaves(node: Node, vectors: np.ndarray, rows: np.ndarray, path: int = 1) -> Iterator[tuple[int, np.ndarray]]:

@@ -70,3 +70,16 @@ def test_similar_vectors(spark, monkeypatch):
     assert sum(n for n, _ in found.values()) >= 0.98 * sum(n for n, _ in want.values()) > 0
     assert all(found[i][0] <= want[i][0] for i in want)
     assert similar_vectors.near_duplicates(df.limit(0)).count() == 0
+
+
+def test_large_group_of_similar_vectors(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "LEAF_ROWS", 40)
+    random_ = np.random.default_rng(6)
+    group = random_.standard_normal(32) + 0.14 * random_.standard_normal((1200, 32))
+    unit = np.concatenate([group, random_.standard_normal((1800, 32))])
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    df = spark.createDataFrame([(i, 1, v) for i, v in enumerate(unit.tolist())], "vec_id long, label int, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in similar_vectors.near_duplicates(df).collect()}
+    want = (unit @ unit.T >= 0.98).sum(1) - 1
+    assert want.sum() > 500_000 and all(found[i] <= n for i, n in enumerate(want))
+    assert sum(found.values()) >= 0.98 * want.sum()
