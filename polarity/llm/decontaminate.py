@@ -3,7 +3,7 @@
 Only Spark's own functions run here.  Items and documents are compared as
 shingles of five words.  Wherever a document shares a shingle with an item, a
 window of the item's size is laid so that the two line up; a window without a
-shared shingle has similarity 0.  Each window gets a 64-bit SimHash of the
+shared shingle has similarity 0, and a shorter document is one window.  Each window gets a 64-bit SimHash of the
 shingles it has in common with the benchmark, and a multi-index search over four
 16-bit blocks finds every item of its size within RADIUS bits: two fingerprints
 that close agree up to BLOCK_RADIUS bits in one block at least.  The candidates
@@ -76,10 +76,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             .join(places, "shingle").where(F.col("doc_id").isNotNull()).checkpoint())
     start = F.greatest(F.lit(0), F.least(F.col("at") - F.col("place.offset"), F.col("in_doc") - F.col("place.n")))
     windows = (hits.select("doc_id", "at", "in_doc", F.explode("places").alias("place"))
-               .select("doc_id", F.col("place.n").alias("n"), start.alias("start")).distinct()
-               .withColumn("at", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)))
+               .select("doc_id", F.col("place.n").alias("n"), F.least("place.n", "in_doc").alias("in_window"), start.alias("start")).distinct()
+               .withColumn("at", F.explode(F.sequence("start", F.col("start") + F.col("in_window") - 1)))
                .join(hits.select("doc_id", "at", "shingle"), ["doc_id", "at"])
-               .groupBy("doc_id", "n", "start").agg(F.collect_list("shingle").alias("shingles"))
+               .groupBy("doc_id", "n", "in_window", "start").agg(F.collect_list("shingle").alias("shingles"))
                .withColumn("fingerprint", simhash(F.col("shingles"))))
     probes = windows.withColumn("at", F.explode(blocks(F.col("fingerprint")))).select("*", "at.block", "at.value")
     index = (items.withColumn("item_fingerprint", simhash(F.col("item_shingles")))
@@ -88,8 +88,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
              .select("item_id", "item_fingerprint", "n", "at.block", F.col("at.value").bitwiseXOR(F.col("mask")).alias("value")))
     distance = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint")))
     near = (probes.join(index, ["n", "block", "value"]).where(distance <= RADIUS)
-            .select("doc_id", "start", "shingles", "item_id", "n").distinct())
-    found = near.join(items, ["item_id", "n"]).withColumn("similarity", similarity(F.col("shingles"), F.col("item_shingles"), F.col("n"), F.col("n")))
+            .select("doc_id", "start", "in_window", "shingles", "item_id", "n").distinct())
+    found = near.join(items, ["item_id", "n"]).withColumn(
+        "similarity", similarity(F.col("shingles"), F.col("item_shingles"), F.col("in_window"), F.col("n")))
     best = F.max(F.struct("similarity", -F.col("start")))
     return (found.where(F.col("similarity") >= SIMILARITY).groupBy("doc_id", "item_id").agg(best.alias("best"))
             .select("doc_id", "item_id", (-F.col("best.col2")).alias("first_word"), "best.similarity"))

@@ -15,9 +15,10 @@ def brute_force(docs, items):
         for item_id, item in items:
             there = Counter(shingles(item))
             n = there.total()
-            for start in range(len(here) - n + 1) if n else ():
-                shared = (Counter(here[start:start + n]) & there).total()
-                if shared / (2 * n - shared) >= 0.8:
+            for start in range(max(1, len(here) - n + 1)) if n else ():
+                window = Counter(here[start:start + n])
+                shared = (window & there).total()
+                if shared / (window.total() + n - shared) >= 0.8:
                     found.add((doc_id, item_id))
     return found
 
@@ -37,6 +38,7 @@ def test_planted_items_are_found(spark):
             words[at:at] = item
         docs.append((i, " ".join(words).capitalize() + ".", i))
     docs += [(200, None, 0), (201, "", 0), (202, items[0][1], 0), (203, "b " + "a, " * 12, 0), (204, (items[1][1] + "! ") * 40, 0)]
+    docs += [(300 + 10 * i + cut, " ".join(item.split()[:-cut]), 0) for i, item in items[:30] for cut in range(1, 10)]
     found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string, n int"),
                                      spark.createDataFrame(items, "item_id long, text string"))
     rows = found.collect()
