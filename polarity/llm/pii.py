@@ -61,11 +61,20 @@ def valid_iban(value: str) -> bool:
     return 15 <= len(code) <= 34 and int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def account_length(value: str) -> int:
+    """Length of the longest valid account that ``value`` starts with and that ends
+    before a space or with it; 0 if there is none.  More capitals or numbers may follow an account."""
+    end = len(value)
+    while end > 0 and not valid_iban(value[:end]):
+        end = value.rfind(" ", 0, end)
+    return max(end, 0)
+
+
 def find_spans(text: str | None) -> list[tuple[str, int, int]]:
     """(kind, start, end) in code points, end exclusive, by start and then kind.
 
     The spans of one kind are leftmost and do not overlap.  Where a value fails
-    its check (address parts over 255, a wrong Luhn sum) the search goes on after it.
+    its check (address parts over 255, a wrong Luhn sum) the search goes on after it, for accounts after their cue.
     """
     if not text:
         return []
@@ -102,8 +111,8 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 take("login", m.start(), m.end())
         elif at >= free[anchor]:
             m = (SECRET if anchor == "secret" else IBAN).match(text, at + 1)
-            if m:
-                take(anchor, m.start(1), m.end(1), anchor == "secret" or valid_iban(m[1]))
+            if m and (length := len(m[1]) if anchor == "secret" else account_length(m[1])):
+                take(anchor, m.start(1), m.start(1) + length)
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -43,6 +43,17 @@ def test_values_after_cues():
     assert "0641" not in masked and "accounts are open" in masked and "ann" not in masked
 
 
+def test_text_after_accounts():
+    accounts = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"]
+    for account in accounts:
+        for rest in ("", " BIC COBADEFF", " 12345", " EUR 100", " AND MORE WORDS IN CAPITALS", " Berlin", f" IBAN {accounts[0]}"):
+            text = f"IBAN: {account}{rest}"
+            found = [text[a:b] for kind, a, b in pii.find_spans(text) if kind == "account"]
+            assert found == [account] + [accounts[0]] * ("IBAN" in rest)
+    text = f"ACCOUNT: XX00 1234 5678 9012 IBAN {accounts[0]}"  # the first one is not valid
+    assert [text[a:b] for kind, a, b in pii.find_spans(text) if kind == "account"] == [accounts[0]]
+
+
 def test_columns(spark):
     df = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "🙂 a@b.cd", "x")], "doc_id long, text string, pii string")
     found = {r.doc_id: r.pii for r in pii.find_pii(df).collect()}
