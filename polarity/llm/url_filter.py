@@ -4,19 +4,19 @@ Host names run words together.  Word counts of the pages' own text give a
 unigram model, and a Viterbi search splits each part of a host into its likeliest
 words.  A multinomial naive Bayes model over host words and path tokens judges
 the URLs that no rule covers; its examples are hosts with a word from
-UNWANTED_WORDS against all others.
+UNWANTED_WORDS against all others.  Both models keep every word, in tables.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from polarity.operators.features import cap_vocabulary
+from polarity.functions.sizing import broadcast_if_bounded
+from polarity.operators.features import join_terms
 from polarity.session import checkpoint_dir
 from polarity.sources.tables import read_table
 
@@ -28,10 +28,8 @@ UNWANTED_WORDS = ["ads", "adult", "bets", "betting", "casino", "gambling", "jack
                   "torrent", "viagra", "xxx"]
 #: Common words of host names, known even where no page uses them.
 HOST_WORDS = ["best", "blog", "buy", "cheap", "free", "farm", "mail", "news", "online", "shop", "store", "win", "www"]
-#: Size of the word model and of the classifier's vocabulary: the most frequent
-#: words are sent to every task, counts and totals cover all pages.
-MAX_WORDS = 50_000
 LONGEST_WORD = 24
+SEPARATORS = r"[.\-_]+"
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -56,15 +54,13 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> C
     return F.coalesce(F.lit(None).cast("string"), *(F.when(fits(rule), F.lit(rule)) for rule in ordered))
 
 
-def word_counts(html: DataFrame, column: str = "html") -> tuple[dict[str, int], int]:
-    """Counts of the most frequent words of all pages' visible text, and the total of all words."""
+def word_counts(html: DataFrame, column: str = "html") -> tuple[DataFrame, int]:
+    """(term, total) of the words of all pages' visible text up to LONGEST_WORD, and the total of all words."""
     text = F.regexp_replace(F.lower(column), r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>|&[a-z]+;", " ")
     words = html.select(F.explode(F.split(text, r"[^\p{L}]+")).alias("word")).where(F.length("word") > 0)
-    checkpoint_dir(html.sparkSession)
     counts = words.groupBy(F.col("word").alias("term")).agg(F.count("*").alias("total")).checkpoint()
     total = counts.agg(F.sum("total")).first()[0] or 0
-    top = cap_vocabulary(counts.where(F.length("term") <= LONGEST_WORD), MAX_WORDS).collect()
-    return {r["term"]: r["total"] for r in top}, total
+    return counts.where(F.length("term") <= LONGEST_WORD), total
 
 
 class HostWords:
@@ -75,7 +71,6 @@ class HostWords:
         known = dict.fromkeys([*UNWANTED_WORDS, *HOST_WORDS], max(2, total // 10_000))
         self.cost = {w: -math.log(n / total) for w, n in (known | {w: max(n, known.get(w, 0)) for w, n in counts.items()}).items()}
         self.unseen = math.log(total)  # and as much as a letter taken from ten for each one
-        self.known: dict[str, list[str]] = {}
 
     def segment(self, name: str) -> list[str]:
         """The likeliest words that make up ``name``; ties go to the longer last word."""
@@ -92,44 +87,49 @@ class HostWords:
 
     def tokens(self, host: str, path: str) -> list[str]:
         """Words of the host's parts but the last, the last part, and the path's tokens with numbers as 0."""
-        if (words := self.known.get(host)) is None:
-            if len(self.known) > 100_000:
-                self.known.clear()
-            *parts, top = re.split(r"[.\-_]+", host)
-            words = self.known[host] = [w for part in parts for w in self.segment(part)] + [f".{top}"]
-        return words + ["/" + re.sub("[0-9]+", "0", t) for t in re.findall(r"[^\W_]+", path.lower())]
+        *parts, top = re.split(SEPARATORS, host)
+        return [w for part in parts for w in self.segment(part)] + [f".{top}"] + ["/" + re.sub("[0-9]+", "0", t) for t in re.findall(r"[^\W_]+", path.lower())]
 
 
-def _tokens(words: HostWords, spark: SparkSession):
-    shared = spark.sparkContext.broadcast(words)
+def url_tokens(urls: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+    """Add ``tokens`` to rows of (host, path, ...), with words by ``counts`` (term, total)."""
 
     @F.arrow_udf("array<string>")
-    def tokens(hosts: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([shared.value.tokens(h, p) for h, p in zip(hosts.to_pylist(), paths.to_pylist())], pa.list_(pa.string()))
+    def parts(hosts: pa.Array) -> pa.Array:
+        """Every run of characters that may be a word of the host, and the empty one."""
+        return pa.array([sorted({"", *(name[a:b] for name in re.split(SEPARATORS, host)[:-1] for a in range(len(name))
+                                       for b in range(a + 1, min(len(name), a + LONGEST_WORD) + 1))})
+                         for host in hosts.to_pylist()], pa.list_(pa.string()))
+
+    runs = urls.select("host").distinct().select("host", F.explode(parts("host")).alias("term"))
+    terms = counts.select("term", F.col("total").alias("doc_freq"), "total")
+    known = F.when(F.col("total").isNotNull(), F.struct("term", "total"))
+    by_host = (join_terms(runs, terms, terms.count(), "host", "left")
+               .groupBy("host").agg(F.collect_list(known).alias("known")).checkpoint())
 
-    return tokens
+    @F.arrow_udf("array<string>")
+    def tokens(hosts: pa.Array, paths: pa.Array, known: pa.Array) -> pa.Array:
+        return pa.array([HostWords({w["term"]: w["total"] for w in words}, total).tokens(host, path)
+                         for host, path, words in zip(*(c.to_pylist() for c in (hosts, paths, known)))], pa.list_(pa.string()))
+
+    # Each host brings some ten known words.
+    return (urls.join(broadcast_if_bounded(by_host, by_host.count(), width=10), "host")
+            .select(*urls.columns, tokens("host", "path", "known").alias("tokens")))
 
 
-def fit_bayes(examples: DataFrame) -> dict[str, float]:
-    """Log odds of ``block`` for each token, from rows of (tokens, blocked); ``""`` holds the prior.
+def fit_bayes(examples: DataFrame) -> tuple[DataFrame, int, float]:
+    """Log odds of ``block``: a table (term, doc_freq, weight) of all tokens, its size and the prior.
 
-    Counts cover all examples, with add-one smoothing; the most frequent MAX_WORDS tokens are kept.
+    Examples are rows of (tokens, blocked, copies); counts have add-one smoothing.
     """
-    checkpoint_dir(examples.sparkSession)
-    marked = F.concat(F.array(F.lit("")), "tokens")  # each example counts once under ""
-    counts = (examples.select("blocked", F.explode(marked).alias("term")).groupBy("term")
-              .agg(F.count_if("blocked").alias("bad"), F.count_if(~F.col("blocked")).alias("good"), F.count("*").alias("total"))
-              .checkpoint())
-    odds = lambda r: math.log(((r["bad"] or 0) + 1) / ((r["good"] or 0) + 1))
-    prior = odds(counts.where("term = ''").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")).first())
-    tokens = counts.where("term != ''")
-    sums = tokens.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("n")).first()
+    bad, good = (F.coalesce(F.sum(F.when(F.col("blocked") == b, F.col("copies"))), F.lit(0)) for b in (True, False))
+    odds = F.log((F.col("bad") + 1) / (F.col("good") + 1))
+    prior = examples.agg(bad.alias("bad"), good.alias("good")).select(odds).first()[0]
+    counts = (examples.select("blocked", "copies", F.explode("tokens").alias("term")).groupBy("term")
+              .agg(bad.alias("bad"), good.alias("good")).checkpoint())
+    sums = counts.agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"), F.count("*").alias("n")).first()
     spread = math.log(((sums["good"] or 0) + sums["n"] + 1) / ((sums["bad"] or 0) + sums["n"] + 1))
-    return {r["term"]: odds(r) + spread for r in cap_vocabulary(tokens, MAX_WORDS).collect()} | {"": prior}
-
-
-def log_odds(tokens: Iterable[str], weights: dict[str, float]) -> float:
-    return weights[""] + sum(weights.get(t, 0.0) for t in tokens)
+    return counts.select("term", (F.col("bad") + F.col("good")).alias("doc_freq"), (odds + spread).alias("weight")), sums["n"], prior
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url", html: str = "html") -> DataFrame:
@@ -138,19 +138,20 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url",
     Existing columns of these names are replaced.  A null URL or one without
     ``://`` has an empty host and path and is judged by the prior alone.
     """
-    spark = pages.sparkSession
-    words = HostWords(*word_counts(pages, html))
-    parts = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))})
-    tokens = _tokens(words, spark)(F.col("host"), F.col("path"))
-    weights = spark.sparkContext.broadcast(fit_bayes(
-        parts.where(F.col("host") != "").select(tokens.alias("tokens")).withColumn(
-            "blocked", F.arrays_overlap("tokens", F.array(*map(F.lit, UNWANTED_WORDS))))))
-
-    @F.arrow_udf("double")
-    def score(rows: pa.Array) -> pa.Array:
-        return pa.array([log_odds(r, weights.value) for r in rows.to_pylist()], pa.float64())
-
-    judged = parts.withColumns({"rule": matching_rule(F.col("host"), F.col("path"), rules), "block_log_odds": score(tokens)})
+    checkpoint_dir(pages.sparkSession)
+    parts = pages.withColumns({"host": url_host(F.col(url)), "path": url_path(F.col(url))}).drop("rule", "block_log_odds", "verdict")
+    urls = parts.groupBy("host", "path").agg(F.count("*").alias("copies"))
+    marked = (url_tokens(urls, *word_counts(pages, html))
+              .withColumn("blocked", F.arrays_overlap("tokens", F.array(*map(F.lit, UNWANTED_WORDS))))
+              .withColumn("url_id", F.monotonically_increasing_id()).checkpoint())
+    weights, n_weights, prior = fit_bayes(marked.where("host != ''"))
+    found = join_terms(marked.select("url_id", F.explode("tokens").alias("term")), weights, n_weights, "url_id")
+    # In order, so that the sum is the same in every run.
+    log_odds = F.aggregate(F.array_sort(F.collect_list("weight")), F.lit(prior), lambda total, weight: total + weight)
+    scores = (marked.select("url_id", "host", "path").join(found.groupBy("url_id").agg(log_odds.alias("log_odds")), "url_id", "left")
+              .select("host", "path", F.coalesce("log_odds", F.lit(prior)).alias("block_log_odds")).checkpoint())
+    judged = (parts.join(broadcast_if_bounded(scores, scores.count(), width=3), ["host", "path"], "left")
+              .select(*parts.columns, matching_rule(F.col("host"), F.col("path"), rules).alias("rule"), "block_log_odds"))
     by_rule = F.create_map(*(F.lit(x) for verdict, rule in rules for x in (rule, verdict)))
     return judged.withColumn("verdict", F.coalesce(F.try_element_at(by_rule, F.col("rule")), F.when(
         F.col("block_log_odds") > 0, "block").otherwise("allow")))

@@ -1,10 +1,13 @@
 """URL verdicts and document quality on small made-up sites."""
 
+import itertools
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from polarity.functions import sizing
 from polarity.llm import quality, url_filter
 
 
@@ -36,6 +39,24 @@ def test_unwanted_hosts_are_blocked(spark):
     assert all((r.verdict == "block") == ("casino" in r.host) for r in judged)
 
 
+@pytest.mark.parametrize("limit", [sizing.BROADCAST_ROW_LIMIT, 1000])
+def test_rare_words_count_in_large_tables(spark, monkeypatch, limit):
+    monkeypatch.setattr(sizing, "BROADCAST_ROW_LIMIT", limit)
+    names = ["".join(x) for x in itertools.product("abcdefghijklmnopqrst", repeat=4)][:52_000]
+    rows = [(f"https://garden.example/{a}/{b}", "<p>garden</p>") for a, b in zip(names[::2], names[1::2])] * 2
+    rare = "https://torrent.example/" + "/".join(f"rare{x}" for x in "abcdefghijkl")
+    df = spark.createDataFrame([*rows, (rare, "<p>garden</p>")], "url string, html string")
+    blocked = url_filter.judge_urls(df, []).where("verdict = 'block'").collect()
+    assert [r.url for r in blocked] == [rare]
+
+
+def test_rare_words_split_hosts(spark):
+    counts = spark.createDataFrame([("quince", 1), ("velvet", 1), ("the", 90_000)], "term string, total long")
+    urls = spark.createDataFrame([("quincevelvet.example", "/a1"), ("", ""), ("example", "")], "host string, path string")
+    found = {r.host: r.tokens for r in url_filter.url_tokens(urls, counts, 100_000).collect()}
+    assert found == {"quincevelvet.example": ["quince", "velvet", ".example", "/a0"], "": ["."], "example": [".example"]}
+
+
 def test_quality_on_held_out_documents(spark):
     rng = random.Random(3)
     words = [f"word{i}" for i in range(60)]
