@@ -5,12 +5,13 @@ Equal strings have equal anchors, so a string can repeat only where its anchor
 does.  Stretches of a text with one anchor are counted by anchor and content;
 repeated ones need no more work.  Where an anchor has different stretches, each
 is fetched once, and suffix arrays over shards of stretches find the strings
-that they share.  Anchors with very many different stretches are dealt out by
-the strings themselves instead, so no anchor has to fit in one task.
+that they share.  Anchors with very many or very long different stretches are dealt
+out by the strings themselves instead, so no anchor has to fit in one task.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,7 @@ GRAMS = LENGTH - GRAM + 1            # in each string
 PIECE = 1 << 20                      # strings looked at together
 SHARD_BYTES = 1 << 20
 MOST_STRETCHES = 1_000               # of one anchor in one shard
+MOST_BYTES = 4 << 20                 # of these stretches; a short line that repeats for long is one stretch
 FACTOR = 0xD1342543DE82EF95
 LOW = np.uint64(0xFFFFFFFF)
 
@@ -92,11 +94,13 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     parts = docs.mapInArrow(cut, "doc_id long, start long, n long, anchor long, content long, several boolean").checkpoint()
     stretches = parts.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "n")).alias("at"), F.max("several").alias("several"))
-    variants = stretches.groupBy("anchor").agg(F.count("*").alias("variants"), F.max("several").alias("within"))
+    variants = stretches.groupBy("anchor").agg(
+        F.count("*").alias("variants"), F.max("several").alias("within"),
+        ((F.count("*") > MOST_STRETCHES) | (F.sum(F.col("at.n") + LENGTH - 1) > MOST_BYTES)).alias("large"))
     unclear = (stretches.select("anchor", "content", "at").join(variants.where("variants > 1 or within"), "anchor")
-               .groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "content", "variants", "at.start", "at.n")).alias("wanted")))
+               .groupBy("at.doc_id").agg(F.collect_list(F.struct("anchor", "content", "large", "at.start", "at.n")).alias("wanted")))
     fetched = (docs.join(unclear, "doc_id").withColumn("part", F.explode("wanted"))
-               .select("part.anchor", "part.content", "part.variants",
+               .select("part.anchor", "part.content", "part.large",
                        F.substring("data", (F.col("part.start") + 1).cast("int"), (F.col("part.n") + LENGTH - 1).cast("int")).alias("data"))
                .checkpoint())
     range_type = pa.schema([(c, pa.int64()) for c in ("anchor", "content", "first", "last")])
@@ -116,21 +120,23 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(list(_shared_strings(held)), range_type)
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each string of a stretch once, with its first start and count; then, without a string, the ranges of those that recur in it."""
         for batch in batches:
             for anchor, content, data in zip(*(c.to_pylist() for c in batch.columns)):
-                n = len(data) - LENGTH + 1
-                yield pa.RecordBatch.from_pydict({
-                    "anchor": [anchor] * n, "content": [content] * n, "first": range(n),
-                    "string": [xxhash.xxh3_128_digest(data[i:i + LENGTH]) for i in range(n)]},
-                    pa.schema([*list(range_type)[:3], ("string", pa.binary())]))
+                hashes = [xxhash.xxh3_128_digest(data[i:i + LENGTH]) for i in range(len(data) - LENGTH + 1)]
+                times, first = Counter(hashes), dict(zip(reversed(hashes), reversed(range(len(hashes)))))
+                rows = [(anchor, content, i, i, string, times[string]) for string, i in first.items()]
+                rows += [(anchor, content, a, b - 1, None, 0) for a, b in runs(np.array([times[h] > 1 for h in hashes]))]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), string_type.types)], schema=string_type)
 
+    string_type = pa.schema([*range_type, ("string", pa.binary()), ("times", pa.int64())])
     columns = ["anchor", "content", "data"]
-    few = (fetched.where(F.col("variants") <= MOST_STRETCHES).select(columns).repartition("anchor").sortWithinPartitions("anchor")
+    few = (fetched.where(~F.col("large")).select(columns).repartition("anchor").sortWithinPartitions("anchor")
            .mapInArrow(search, range_ddl))
-    single = (fetched.where(F.col("variants") > MOST_STRETCHES).select(columns)
-              .mapInArrow(strings, "anchor long, content long, first long, string binary"))
-    again = single.groupBy("string").agg(F.count("*").alias("times")).where("times > 1")
-    many = single.join(again, "string").select("anchor", "content", "first", F.col("first").alias("last"))
+    single = fetched.where("large").select(columns).mapInArrow(strings, f"{range_ddl}, string binary, times long")
+    again = single.where("string is not null").groupBy("string").agg(F.sum("times").alias("in_all")).where("in_all > 1")
+    ranges = ["anchor", "content", "first", "last"]
+    many = single.join(again, "string").select(ranges).union(single.where("string is null").select(ranges))
     by_content = few.union(many).groupBy("anchor", "content").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     known = (stretches.select("anchor", "content", "copies").join(by_content, ["anchor", "content"], "left")
              .where("copies > 1 or ranges is not null"))

@@ -37,15 +37,17 @@ def plain(texts):
     return left
 
 
-@pytest.mark.parametrize("most", [1000, 2])
-def test_repeated_passages(spark, monkeypatch, most):
+@pytest.mark.parametrize("most, most_bytes", [(1000, 4 << 20), (2, 4 << 20), (1000, 1200)])
+def test_repeated_passages(spark, monkeypatch, most, most_bytes):
     monkeypatch.setattr(passages, "MOST_STRETCHES", most)
+    monkeypatch.setattr(passages, "MOST_BYTES", most_bytes)
     rng = random.Random(7)
     text = lambda n: "".join(rng.choices("ab é漢c ", k=n))
     shared = [text(n) for n in (250, 399, 400, 401, 900, 2500)]
     rows = [(i, text(rng.randint(0, 600)) + rng.choice(shared)[rng.randint(0, 40):] + text(rng.randint(0, 300)), "x") for i in range(60)]
     rows += [(100, None, ""), (101, "", ""), (102, "a" * 1500, ""), (103, rows[0][1], ""), (104, shared[5] * 2, ""), (105, "q" * 400, ""),
-             (106, "ab" * 700, ""), (107, "r" * 401, "")]
+             (106, "ab" * 700, ""), (107, "r" * 401, ""),
+             *((110 + i, "a line\n" * (100 + 9 * i) + "z" * (500 + i), "") for i in range(5))]
     df = spark.createDataFrame(rows, "doc_id long, text string, data string")
     found = {r.doc_id: ([tuple(x) for x in r.removed], bytes(r.kept)) for r in passages.remove_repeated(df).collect()}
     assert found == plain({i: (t or "").encode() for i, t, _ in rows})
