@@ -11,12 +11,13 @@ from __future__ import annotations
 import base64
 import os
 import re
-import struct
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from polarity.llm import piece_model
@@ -26,9 +27,12 @@ from polarity.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same for texts that are all ASCII, which the standard library splits twice as fast.
 ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\t-\r A-Za-z0-9]+|[\t-\r ]+(?![^\t-\r ])|[\t-\r ]+"""
-REMEMBERED_WORDS = 500_000
+REMEMBERED_BYTES = 64 << 20    # of words and their ids in one Python worker, about
+WORD_BYTES = 200               # taken by a short word and its ids
 # Bytes 0..255 as characters without spaces or controls; any one-to-one map will do.
 BYTE_CHARS = [chr(0x100 + b) for b in range(256)]
+# The same for texts, where byte 255 never occurs and parts two words; no token holds a space.
+TEXT_CHARS = [*BYTE_CHARS[:255], " "]
 
 
 def load_ranks(path: str) -> list[bytes]:
@@ -56,33 +60,47 @@ class ByteBPE:
         byte_of = {ord(c): b for b, c in enumerate(BYTE_CHARS)}
         self.bytes_of = [self.model.id_to_piece(i).translate(byte_of).encode("latin-1")
                          for i in range(1, self.model.vocab_size())]
-        self.packed = [struct.pack("<I", max(0, i - 1)) for i in range(self.model.vocab_size())]
         self.split, self.split_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN).findall
         self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode all words in one call; id 0 comes between two of them."""
+        mapped = b"\xff".join([w.encode() for w in words]).decode("latin-1").translate(TEXT_CHARS)
+        ids = np.array([*self.model.encode(mapped), 0], "<u4")
+        packed, start = (ids - 1).tobytes(), 0
+        for word, end in zip(words, (4 * np.flatnonzero(ids == 0)).tolist()):
+            self.known[word] = packed[start:end]
+            start = end + 4
+        self.size += WORD_BYTES * len(words) + 5 * len(mapped)
 
     def encode(self, text: str | None) -> bytes:
-        if len(self.known) > REMEMBERED_WORDS:
+        if self.size > REMEMBERED_BYTES:
             self.known.clear()
+            self.size = 0
         text = text or ""
-        words, known, packed = (self.split_ascii if text.isascii() else self.split)(text), self.known, self.packed
-        if new := list({w for w in words if w not in known}):
-            mapped = [w.encode().decode("latin-1").translate(BYTE_CHARS) for w in new]
-            for word, ids in zip(new, self.model.encode(mapped, num_threads=1)):
-                known[word] = b"".join([packed[i] for i in ids])
-        return b"".join([known[w] for w in words])
+        words = (self.split_ascii if text.isascii() else self.split)(text)
+        if new := set(words).difference(self.known):
+            self._learn([*new])
+        return b"".join(map(self.known.__getitem__, words))
 
     def decode(self, ids: bytes | None) -> bytes:
         bytes_of = self.bytes_of
         return b"".join([bytes_of[i] for i in np.frombuffer(ids or b"", "<u4").tolist()])
 
 
-def _coder(spark: SparkSession, tokens: list[bytes]):
-    shared, made = spark.sparkContext.broadcast(bpe_model(tokens)), []
+_CODERS: dict[str, ByteBPE] = {}  # the last one used in this worker, with the words it knows
+
+
+def _coder(spark: SparkSession, tokens: list[bytes]) -> Callable[[], ByteBPE]:
+    model = bpe_model(tokens)
+    shared, key = spark.sparkContext.broadcast(model), xxhash.xxh3_128_hexdigest(model)
 
     def coder() -> ByteBPE:
-        if not made:
-            made.append(ByteBPE(shared.value))
-        return made[0]
+        if key not in _CODERS:
+            _CODERS.clear()
+            _CODERS[key] = ByteBPE(shared.value)
+        return _CODERS[key]
 
     return coder
 
