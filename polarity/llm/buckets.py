@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 BLOCK = 2_000
+TILE = 200    # rows of a comparison that are summed up at once
 LINKS = "id long, n_links long, root long"
 #: Links of payloads within one set or between two: rows and columns that are alike.
 Compare = Callable[[list[bytes], list[bytes]], np.ndarray]
@@ -30,47 +31,50 @@ def shared_buckets(members: DataFrame) -> DataFrame:
     return members.join(sizes, "bucket")
 
 
-def _roots(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """The smallest id that each member is joined with."""
-    roots = ids.copy()
+def _by_rows(table: np.ndarray, take: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """``take`` of a few rows of the table at a time, since it makes them eight times as wide."""
+    return np.concatenate([take(table[i:i + TILE]) for i in range(0, len(table), TILE)])
+
+
+def _roots(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and each column is joined with."""
+    none = np.iinfo(np.int64).max
     while True:
-        near = np.where(linked, roots, np.iinfo(np.int64).max).min(1)
-        new = np.minimum(roots, near)
-        if (new == roots).all():
-            return roots
-        roots = new
+        new_left = np.minimum(left, _by_rows(linked, lambda rows: np.where(rows, right, none).min(1)))
+        new_right = np.minimum(right, _by_rows(linked.T, lambda rows: np.where(rows, new_left, none).min(1)))
+        if (new_left == left).all() and (new_right == right).all():
+            return left, right
+        left, right = new_left, new_right
 
 
 def _meet(rows: dict[str, list], own: int, other: int, compare: Compare) -> pa.RecordBatch | None:
+    """The links between two blocks of a bucket, or within one."""
     block = np.array(rows["block"])
-    order = np.argsort(block != own, kind="stable")
-    n = int((block == own).sum()) if own != other else len(order)
-    ids, weights = np.array(rows["id"])[order], np.array(rows["copies"])[order]
-    payloads, lists = [rows["payload"][i] for i in order], [rows["buckets"][i] for i in order]
-    total = len(order)
-    if total < 2 or n == total and own != other:
+    first = np.flatnonzero(block == own)
+    second = first if own == other else np.flatnonzero(block == other)
+    if not len(first) or not len(second):
         return None
-    linked = np.zeros((total, total), bool)
+    payloads = [rows["payload"][i] for i in first]
+    linked = compare(payloads, payloads if own == other else [rows["payload"][i] for i in second])
     if own == other:
-        linked[:] = compare(payloads, payloads)
         np.fill_diagonal(linked, False)
-    else:
-        linked[:n, n:] = compare(payloads[:n], payloads[n:])
-        linked |= linked.T
     if not linked.any():
         return None
-    bucket = rows["bucket"][0]
-    earlier = sorted({b for x in lists for b in x if b < bucket})
-    fresh = linked
-    if earlier:
-        at = {b: i for i, b in enumerate(earlier)}
-        seen = np.zeros((total, len(earlier)), np.float32)
-        for i, x in enumerate(lists):
-            seen[i, [at[b] for b in x if b < bucket]] = 1
-        fresh = linked & (seen @ seen.T == 0)
-    touched = linked.any(1)
-    return pa.RecordBatch.from_pydict({"id": ids[touched], "n_links": (fresh @ weights)[touched],
-                                       "root": _roots(linked, ids)[touched]})
+    ids, copies, bucket = np.array(rows["id"]), np.array(rows["copies"]), rows["bucket"][0]
+    roots = _roots(linked, ids[first], ids[second])
+    earlier = {b: i for i, b in enumerate(sorted({b for x in rows["buckets"] for b in x if b < bucket}))}
+    fresh = linked.copy()  # links of members that did not meet in an earlier bucket
+    seen = np.zeros((len(block), len(earlier)), np.float32)
+    for i, x in enumerate(rows["buckets"]):
+        seen[i, [earlier[b] for b in x if b < bucket]] = 1
+    for i in range(0, len(first) if earlier else 0, TILE):
+        fresh[i:i + TILE] &= seen[first[i:i + TILE]] @ seen[second].T == 0
+    sides = [(first, fresh, copies[second], linked.any(1), roots[0])]
+    if own != other:
+        sides.append((second, fresh.T, copies[first], linked.any(0), roots[1]))
+    found = [(ids[at][touched], _by_rows(links, lambda rows: rows @ weights)[touched], root[touched])
+             for at, links, weights, touched, root in sides]
+    return pa.RecordBatch.from_pydict({name: np.concatenate(x) for name, x in zip(("id", "n_links", "root"), zip(*found))})
 
 
 def count_links(members: DataFrame, compare: Compare) -> DataFrame:
@@ -87,8 +91,7 @@ def count_links(members: DataFrame, compare: Compare) -> DataFrame:
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Rows arrive sorted by bucket and blocks; one meeting is held at a time."""
         key, held = None, {name: [] for name in dealt_columns}
-        for batch in batches:
-            rows = batch.to_pydict()
+        for rows in (batch.slice(i, 500).to_pydict() for batch in batches for i in range(0, batch.num_rows, 500)):
             marks = list(zip(*(rows[k] for k in keys)))
             start = 0
             for i in range(1, len(marks) + 1):

@@ -89,24 +89,28 @@ def similar(left: list[bytes], right: list[bytes]) -> np.ndarray:
     """Which sets of ``left`` and ``right`` have a similarity of SIMILARITY or more."""
     sets = [np.frombuffer(x, np.uint64) for x in (left if left is right else [*left, *right])]
     sizes = np.array([len(s) for s in sets])
-    _, token, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = counts > 1
-    column = (np.cumsum(shared) - 1)[token]
-    row, kept = np.repeat(np.arange(len(sets)), sizes), shared[token]
-    row, column = row[kept], column[kept]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
+    joined = np.concatenate(sets)
+    order = np.argsort(joined)
+    column = np.cumsum(np.append(0, np.diff(joined[order]) != 0), dtype=np.int32)
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    del joined, order
+    several = np.bincount(column) > 1
+    shared = several[column]
+    row, column = row[shared], (np.cumsum(several, dtype=np.int32) - 1)[column[shared]]
     first = slice(0, len(left))
     second = first if left is right else slice(len(left), len(sets))
     common = np.zeros((len(left), len(right)), np.float32)
-    width = max(1, 4_000_000 // len(sets))  # so many shingles at once
-    for start in range(0, int(shared.sum()), width):
+    width = max(1, 2_000_000 // len(sets))  # so many shingles at once
+    for start in range(0, int(several.sum()), width):
         a, b = np.searchsorted(column, [start, start + width])
-        has = np.zeros((len(sets), min(width, int(shared.sum()) - start)), np.float32)
+        has = np.zeros((len(sets), min(width, int(several.sum()) - start)), np.float32)
         has[row[a:b], column[a:b] - start] = 1
         common += has[first] @ has[second].T
-    union = sizes[first][:, None] + sizes[second][None, :] - common
-    return common >= SIMILARITY * union - 1e-6
+    alike = np.zeros(common.shape, bool)
+    for i in range(0, len(left), 200):
+        union = sizes[first][i:i + 200, None] + sizes[second] - common[i:i + 200]
+        alike[i:i + 200] = common[i:i + 200] >= SIMILARITY * union - 1e-6
+    return alike
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
