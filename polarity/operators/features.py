@@ -10,7 +10,7 @@ from __future__ import annotations
 import threading
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from polarity.functions import sizing
 from polarity.functions.ordering import key_at
@@ -106,26 +106,36 @@ def term_statistics(pairs: DataFrame) -> DataFrame:
                                      F.count("*").cast("long").alias("doc_freq"))
 
 
-def cap_vocabulary(stats: DataFrame, max_features: int | None) -> DataFrame:
-    """Keep the ``max_features`` terms with the highest total, ties to the smaller term.
+def vocabulary_cut(stats: DataFrame, max_features: int | None, total: Column | None = None) -> Column:
+    """Whether a row of ``stats`` (term, total) is among the ``max_features`` terms
+    with the highest total, ties to the smaller term.  For rows that hold the total
+    under another name, give it as ``total``.
 
-    The total and, among its ties, the term at the cut are looked up first;
-    a filter then keeps what lies before them, in as many tasks as there are.
+    The total and, among its ties, the term at the cut are looked up, so the
+    condition filters in as many tasks as there are.  ``stats`` is read several times.
     """
     if max_features is None:
-        return stats
-    checkpoint_dir(stats.sparkSession)
-    stats = stats.checkpoint()  # one row per term, read several times below
+        return F.lit(True)
     n = stats.count()
     if n <= max_features:
-        return stats
+        return F.lit(True)
     if max_features <= 0:
-        return stats.limit(0)
+        return F.lit(False)
     least = key_at(stats, "total", n - max_features, n)
     tied = stats.where(F.col("total") == least)
     above = stats.where(F.col("total") > least).count()
     last = key_at(tied, "term", max_features - above - 1)
-    return stats.where((F.col("total") > least) | ((F.col("total") == least) & (F.col("term") <= last)))
+    total = F.col("total") if total is None else total
+    return (total > least) | ((total == least) & (F.col("term") <= last))
+
+
+def cap_vocabulary(stats: DataFrame, max_features: int | None) -> DataFrame:
+    """Keep the ``max_features`` terms with the highest total, ties to the smaller term."""
+    if max_features is None:
+        return stats
+    checkpoint_dir(stats.sparkSession)
+    stats = stats.checkpoint()  # one row per term, read several times below
+    return stats.where(vocabulary_cut(stats, max_features))
 
 
 def with_rank(capped: DataFrame) -> DataFrame:

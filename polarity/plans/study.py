@@ -131,15 +131,13 @@ class Study:
         self._evals[config] = ev
         return ev
 
-    def _concurrently(self, configs: list[NBConfig | str], work, parallel: int) -> list:
-        configs = [self.config(c) if isinstance(c, str) else c for c in configs]
-        _ = self.codes, self.features
-        for size in {c.test_size for c in configs}:
-            self.split(size)
-        if parallel <= 1 or len(configs) <= 1:
-            return [work(c) for c in configs]
-        with ThreadPoolExecutor(max_workers=min(parallel, len(configs))) as pool:
-            return list(pool.map(work, configs))
+    @staticmethod
+    def concurrently(items: list, work, parallel: int = 4) -> list:
+        """``work`` on every item, up to ``parallel`` at a time, in the order given."""
+        if parallel <= 1 or len(items) <= 1:
+            return [work(item) for item in items]
+        with ThreadPoolExecutor(max_workers=min(parallel, len(items))) as pool:
+            return list(pool.map(work, items))
 
     def evaluate_all(self, configs: list[NBConfig | str], parallel: int = 4) -> list[Evaluation]:
         """``evaluate`` every configuration, in the order given.
@@ -149,12 +147,11 @@ class Study:
         same time; the scheduler interleaves their stages, which keeps the
         executors busy while one configuration waits on a small job.
         """
-        return self._concurrently(configs, self.evaluate, parallel)
-
-    def reports(self, configs: list[NBConfig | str], parallel: int = 4) -> list[dict]:
-        """``report()`` of every configuration, in the order given, computed
-        concurrently as in ``evaluate_all``."""
-        return self._concurrently(configs, lambda c: self.evaluate(c).report(), parallel)
+        configs = [self.config(c) if isinstance(c, str) else c for c in configs]
+        _ = self.codes, self.features
+        for size in {c.test_size for c in configs}:
+            self.split(size)
+        return self.concurrently(configs, self.evaluate, parallel)
 
     def release(self):
         for ev in self._evals.values():
