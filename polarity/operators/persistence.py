@@ -23,14 +23,14 @@ from polarity.operators.model import ClassStat, NBModel
 PARTS = ("vocabulary", "weights", "terms", "classes", "config")
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def _committed_versions(spark: SparkSession, root: str) -> list[str]:
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return []
     names = []
@@ -64,11 +64,21 @@ def save_model(model: NBModel, root: str) -> str:
 
 
 def load_model(spark: SparkSession, root: str) -> NBModel:
-    """Load the newest committed version under ``root``."""
-    versions = _committed_versions(spark, root)
-    if not versions:
+    """Load the newest committed version under ``root``, the current model."""
+    version = current_version(spark, root)
+    if version is None:
         raise FileNotFoundError(f"no saved model under {root}")
-    version = f"{root.rstrip('/')}/{versions[-1]}"
+    return load_version(spark, version)
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the newest committed version, or None."""
+    versions = _committed_versions(spark, root)
+    return f"{root.rstrip('/')}/{versions[-1]}" if versions else None
+
+
+def load_version(spark: SparkSession, version: str) -> NBModel:
+    """Load the model that ``save_model`` wrote to the folder ``version``."""
     cfg = json.loads(spark.read.parquet(f"{version}/config").collect()[0]["config"])
     vocab_size, n_fit, n_train = cfg.pop("vocab_size"), cfg.pop("n_fit"), cfg.pop("n_train")
     config = NBConfig(**cfg)

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ["reviews", "stop_lists", "run_configs", "review_lines", "review_events"]
+TABLES = ["reviews", "stop_lists", "run_configs", "review_lines", "review_events", "event_labels"]
 
 
 def duck(data_dir):
