@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from polarity.functions.sizing import broadcast_if_bounded
 from polarity.llm.similar_texts import mix
 from polarity.llm.suffixes import repeated_starts
 from polarity.sources.tables import read_table
@@ -178,7 +179,9 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         return pa.array(out, pa.binary())
 
     data = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("data"))
-    marked = data.join(ranges.select("doc_id", joined("ranges").alias("removed")), "doc_id", "left").withColumn(
+    removed = ranges.select("doc_id", joined("ranges").alias("removed")).checkpoint()
+    n_ranges = removed.agg(F.sum(F.size("removed"))).first()[0] or 0  # with these at hand in every task, no text has to move
+    marked = data.join(broadcast_if_bounded(removed, n_ranges), "doc_id", "left").withColumn(
         "removed", F.coalesce("removed", F.array().cast("array<struct<start:long,end:long>>")))
     return marked.select("doc_id", F.octet_length("data").cast("long").alias("n_bytes"), "removed", rest("data", "removed").alias("kept"))
 
