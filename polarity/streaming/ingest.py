@@ -1,10 +1,10 @@
 """Streaming ingest of raw corpus line files.
 
-Each micro-batch drops blank lines, splits the rest into records or
-quarantined lines and writes both under the batch's folder.  The corpus
-view numbers documents and labels over everything written so far, by
-line_id, so its rows equal a batch load of the same files however they
-were delivered: a file delivered twice contributes its lines once.
+Each micro-batch drops blank lines, parses the others, and appends the records to
+a corpus table and the malformed lines to a quarantine table, once however often
+the batch is attempted.  Document and class numbers depend on all lines, so they
+are given when the corpus is read: its rows equal a batch load of the same files
+in whatever order and however often these were delivered.
 """
 
 from __future__ import annotations
@@ -12,17 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from polarity.functions.ordering import with_positions
-from polarity.operators.corpus import number_labels, attach_class_ids
+from polarity.operators.corpus import attach_class_ids, number_labels
 from polarity.sources import lines as L
-from polarity.streaming.common import batch_folder, read_stream, run_to_end
+from polarity.streaming.common import batch_folder, read_stream, run_to_end, write_once
 
-LINES_TABLE = "lines"
+RECORDS_TABLE = "corpus"
+RECORDS_SCHEMA = "line_id long, file_name string, line_no int, category string, label string, source_id string, text string"
+QUARANTINE_TABLE = "quarantine"
+QUARANTINE_SCHEMA = "line_id long, file_name string, line_no int, value string, reason string"
 
 
 def _write_batch(root: str):
     def write(batch: DataFrame, batch_id: int):
-        kept = L.non_blank(batch).select("line_id", "file_name", "line_no", "value")
-        kept.write.mode("overwrite").parquet(batch_folder(root, LINES_TABLE, batch_id))
+        parsed = L.parse_fields(L.non_blank(batch))
+        write_once(L.records(parsed, ["line_id", "file_name", "line_no"]), batch_folder(root, RECORDS_TABLE, batch_id))
+        write_once(L.malformed_lines(batch), batch_folder(root, QUARANTINE_TABLE, batch_id))
     return write
 
 
@@ -36,22 +40,13 @@ def start_ingest(spark: SparkSession, source: str, root: str, checkpoint: str,
     return writer.start()
 
 
-def ingested_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every non-blank line written so far, once per line_id."""
-    lines = spark.read.schema("line_id long, file_name string, line_no int, value string").parquet(
-        f"{root}/{LINES_TABLE}")
-    return lines.dropDuplicates(["line_id"])
-
-
 def corpus_view(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """(corpus, quarantine) over the ingested lines, numbered in line_id order."""
-    numbered = with_positions(ingested_lines(spark, root), "line_id", "doc_id")
-    parsed = L.parse_fields(numbered)
-    recs = L.records(parsed, ["line_id", "file_name", "line_no", "doc_id"])
-    corpus = attach_class_ids(recs, number_labels(recs, "doc_id")).select(*L.RECORD_COLUMNS)
-    quarantine = parsed.where(~F.col("well_formed")).select(
-        "line_id", "file_name", "line_no", "value", F.lit(L.TOO_FEW_FIELDS).alias("reason"))
-    return corpus, quarantine
+    """(corpus, quarantine) over all ingested lines, each once; documents are numbered in line_id order."""
+    records = spark.read.schema(RECORDS_SCHEMA).parquet(f"{root}/{RECORDS_TABLE}").dropDuplicates(["line_id"])
+    quarantine = spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{root}/{QUARANTINE_TABLE}").dropDuplicates(["line_id"])
+    numbers = with_positions(records.select("line_id").union(quarantine.select("line_id")), "line_id", "doc_id")
+    numbered = records.join(numbers, "line_id")
+    return attach_class_ids(numbered, number_labels(numbered, "doc_id")).select(*L.RECORD_COLUMNS), quarantine
 
 
 def ingest_to_end(spark: SparkSession, source: str, root: str, checkpoint: str,

@@ -2,7 +2,8 @@ import os
 
 from pyspark.sql import Window, functions as F
 
-from polarity.plans import serving
+from polarity.operators.persistence import load_model
+from polarity.plans import serving, streams
 from polarity.sources import lines as L
 from polarity.sources.tables import read_table
 from polarity.streaming import events as ev
@@ -15,6 +16,9 @@ def rows_of(df, cols):
 
 def test_ingest_stream_matches_batch_whatever_the_delivery(spark, small_dir, scratch):
     lines = read_table(spark, small_dir, "review_lines")
+    # a line that is malformed on purpose, in the middle of the corpus
+    broken = lines.orderBy("line_id").offset(9).limit(1).withColumn("value", F.lit("books pos")).withColumn("line_no", F.lit(0))
+    lines = lines.join(broken, "line_id", "left_anti").unionByName(broken).cache()
     landing = os.path.join(scratch, "landing")
     files = [r.file_name for r in lines.select("file_name").distinct().orderBy(F.desc("file_name")).collect()]
     # deliver files newest first, one per micro-batch, and the first file twice
@@ -22,8 +26,10 @@ def test_ingest_stream_matches_batch_whatever_the_delivery(spark, small_dir, scr
         lines.where(F.col("file_name") == name).coalesce(1).write.parquet(os.path.join(landing, f"drop{i:03d}"))
     got = ingest.ingest_to_end(spark, os.path.join(landing, "*"), os.path.join(scratch, "out"),
                                os.path.join(scratch, "ck"), max_files_per_trigger=1)
-    want, _, _ = L.load_records(lines)
+    want, bad, _ = L.load_records(lines)
     assert rows_of(got, L.RECORD_COLUMNS) == rows_of(want, L.RECORD_COLUMNS)
+    quarantine = ingest.corpus_view(spark, os.path.join(scratch, "out"))[1]
+    assert rows_of(quarantine, bad.columns) == rows_of(bad, bad.columns) and bad.count() > 0
 
 
 def test_ingest_restart_adds_nothing(spark, small_dir, scratch):
@@ -36,7 +42,8 @@ def test_ingest_restart_adds_nothing(spark, small_dir, scratch):
     assert first == second == L.load_records(lines)[0].count()
 
 
-def test_event_stream_matches_batch_scoring(spark, small_dir, scratch):
+def test_event_stream_matches_batch_scoring(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(ev, "SNAPSHOT_EVERY", 2)
     events = read_table(spark, small_dir, "review_events")
     landing = os.path.join(scratch, "events")
     # the stored order split into four arrival files, the last one arriving first
@@ -53,3 +60,19 @@ def test_event_stream_matches_batch_scoring(spark, small_dir, scratch):
     assert got == want and n > 0
     daily = ev.daily_sentiment(spark, root)
     assert daily.agg(F.sum("n_events")).collect()[0][0] == events.select("event_id").distinct().count()
+
+
+def test_a_job_started_again_goes_on_where_it_stopped(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(ev, "SNAPSHOT_EVERY", 2)
+    events = read_table(spark, small_dir, "review_events")
+    late = F.col("event_id") % 3 == 0
+    deliveries = [events.where(~late), events.where(late | (F.col("event_id") % 5 == 0)), events.limit(50)]  # with copies of earlier events
+    run = {"source": f"{scratch}/events/*", "folder": f"{scratch}/job"}
+    for i, rows in enumerate(deliveries):
+        rows.coalesce(1).write.parquet(f"{scratch}/events/{i}")
+        current = rows_of(streams.stream_score_review_events(spark, small_dir, **run), ["review_id", "event_id", "predicted_label"])
+    assert len(os.listdir(f"{scratch}/job/model")) == 1  # trained once
+    assert current == rows_of(serving.score_review_events(spark, small_dir), ["review_id", "event_id", "predicted_label"])
+    columns = ["day", "predicted_label", "n_events"]
+    want = ev.daily_counts(ev.score_events(load_model(spark, f"{scratch}/job/model"), events.dropDuplicates(["event_id"]), None))
+    assert rows_of(streams.stream_daily_sentiment(spark, small_dir, **run), columns) == rows_of(want, columns)
