@@ -174,16 +174,19 @@ def join_terms(pairs: DataFrame, terms: DataFrame, n_terms: int, key: str, how:
 
 
 def tfidf_pairs(pairs: DataFrame, idf: DataFrame, idf_rows: int | None,
-                key: str = "review_id") -> DataFrame:
+                key: str = "review_id", unknown_idf: float | None = None) -> DataFrame:
     """Unit-length TF-IDF weights of exploded vectors.
 
     ``pairs`` holds key, term, count (and any other columns); ``idf`` holds
     term, idf for the vocabulary and, if its size ``idf_rows`` is given, doc_freq.
-    Terms outside the vocabulary drop out, and each review's norm runs over the
-    surviving terms only.
+    Terms outside the vocabulary drop out, or get ``unknown_idf`` if it is given;
+    each review's norm runs over the surviving terms only.
     """
-    joined = (pairs.join(idf.select("term", "idf"), "term") if idf_rows is None
-              else join_terms(pairs, idf.select("term", "doc_freq", "idf"), idf_rows, key))
+    how = "inner" if unknown_idf is None else "left"
+    joined = (pairs.join(idf.select("term", "idf"), "term", how) if idf_rows is None
+              else join_terms(pairs, idf.select("term", "doc_freq", "idf"), idf_rows, key, how))
+    if unknown_idf is not None:
+        joined = joined.fillna(unknown_idf, "idf")
     x = joined.withColumn("_x", F.col("count") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("_x") * F.col("_x")).over(Window.partitionBy(key)))
     return x.withColumn("weight", F.col("_x") / norm).drop("_x")

@@ -211,3 +211,10 @@ fpred AS (
   SELECT review_id, class_id FROM (
     SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY round(score, 9) DESC, class_id) AS r
     FROM fscores) WHERE r = 1)"""
+
+
+# ew(event_id, term, w): TF-IDF weights of ev(event_id, text) with the idf of the corpus words.
+EVENT_WEIGHTS_SQL = terms_ctes("eterms", "(SELECT event_id AS review_id, text FROM ev)", 1, None) + """,
+ecount AS (SELECT review_id AS event_id, term, count(*) AS cnt FROM eterms GROUP BY ALL),
+ex AS (SELECT event_id, term, cnt * coalesce(idf, ln(1 + n) + 1) AS x FROM ecount LEFT JOIN idf USING (term) CROSS JOIN n_fit),
+ew AS (SELECT event_id, term, x / sqrt(sum(x * x) OVER (PARTITION BY event_id)) AS w FROM ex)"""
