@@ -89,11 +89,13 @@ class FeatureCache:
         k = (ngram, stop_list)
         with self._lock:
             if k not in self._cache:
-                words = self.stop_lookup(stop_list) if stop_list else None
-                v = term_vectors(self.docs, ngram, words, keep=self.keep)
-                self._cache[k] = v.persist(StorageLevel.MEMORY_AND_DISK)
+                self._cache[k] = self.build(ngram, stop_list).persist(StorageLevel.MEMORY_AND_DISK)
             return self._cache[k]
 
+    def build(self, ngram: int, stop_list: str | None) -> DataFrame:
+        """The vectors without a persisted copy."""
+        return term_vectors(self.docs, ngram, self.stop_lookup(stop_list) if stop_list else None, keep=self.keep)
+
     def release(self):
         for v in self._cache.values():
             v.unpersist()

@@ -128,5 +128,7 @@ def train(vectors: DataFrame, split: Split, config: NBConfig, codes: LabelCodes,
                          *[F.coalesce(F.col(s_col(c)), F.lit(0.0)).alias(s_col(c)) for c in cids])
     terms = terms.persist(StorageLevel.MEMORY_AND_DISK)
     agg = terms.agg(F.count("*").alias("v"), *[F.sum(s_col(c)).alias(s_col(c)) for c in cids]).collect()[0]
+    if config.tfidf:
+        vocab.unpersist()  # its columns are now in terms
     sums_by_class = {c: float(agg[s_col(c)] or 0.0) for c in cids}
     return NBModel(config, classes, terms, int(agg["v"]), sums_by_class, n_fit, split.n_train)

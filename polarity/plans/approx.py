@@ -15,8 +15,8 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """class_id, unigrams, bigrams: estimated distinct words and word pairs per class."""
     st = Study(spark, data_dir)
     classes = st.codes.to_df(spark).select("class_id")
-    uni = distinct_terms_per_class(st.vectors(1, None), "unigrams")
-    bi = distinct_terms_per_class(st.vectors(2, None), "bigrams")
+    uni = distinct_terms_per_class(st.vectors_once(1, None), "unigrams")
+    bi = distinct_terms_per_class(st.vectors_once(2, None), "bigrams")
     return (classes.join(uni, "class_id", "left").join(bi, "class_id", "left")
                    .select("class_id", F.coalesce("unigrams", F.lit(0)).cast("long").alias("unigrams"),
                            F.coalesce("bigrams", F.lit(0)).cast("long").alias("bigrams")))
@@ -24,12 +24,12 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_bigrams(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """class_id, term, estimate: the k most frequent word pairs of each class."""
-    return top_terms_per_class(Study(spark, data_dir).vectors(2, None), k)
+    return top_terms_per_class(Study(spark, data_dir).vectors_once(2, None), k)
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """class_id, q, tokens: review length quantiles per class."""
-    return length_quantiles(Study(spark, data_dir).vectors(1, None), list(LENGTH_QUANTILES))
+    return length_quantiles(Study(spark, data_dir).vectors_once(1, None), list(LENGTH_QUANTILES))
 
 
 # -- reference SQL (DuckDB, tables as views by name) ---------------------------

@@ -7,15 +7,22 @@ Every job takes a SparkSession and the folder holding the review tables.
 
 from __future__ import annotations
 
+import logging
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from polarity.operators.scoring import accuracy as accuracy_of
 from polarity.operators.scoring import likelihoods_long, long_scores, score_col, unseen_terms as unseen_of
 from polarity.operators.features import vector_terms
-from polarity.operators.model import s_col
-from polarity.plans.study import Study
+from polarity.operators.model import class_priors as priors_of, s_col
+from polarity.plans.study import Study, job
 from polarity.config import STANDARD_CONFIGS, NBConfig
 from polarity.plans.sqlparts import nb_outcomes_sql, nb_sql
+from polarity.session import checkpoint_dir
+
+log = logging.getLogger(__name__)
 
 OUTCOME_COLUMNS = ["review_id", "class_id", "predicted", "correct"]
 
@@ -25,20 +32,24 @@ OUTCOME_COLUMNS = ["review_id", "class_id", "predicted", "correct"]
 DEFAULT_EVAL_CONFIG = "nb_bigram_small_cap"
 
 
-def evaluate_config(spark: SparkSession, data_dir: str, config_name: str = DEFAULT_EVAL_CONFIG) -> DataFrame:
+def evaluate_config(spark: SparkSession, data_dir: str, config_name: str = DEFAULT_EVAL_CONFIG,
+                    output_dir: str | None = None) -> DataFrame:
     """review_id, class_id, predicted, correct for every scored test review of a
-    named configuration (a run_configs row)."""
-    return Study(spark, data_dir).evaluate(config_name).outcomes.select(*OUTCOME_COLUMNS)
+    named configuration (a run_configs row).
 
-
-def evaluation_report(spark: SparkSession, data_dir: str, config_name: str,
-                      output_dir: str | None = None) -> dict:
-    """Evaluate a configuration, optionally write its per-review outcomes, and
-    return n_correct, n_scored and accuracy."""
-    ev = Study(spark, data_dir).evaluate(config_name)
-    if output_dir:
-        ev.outcomes.select(*OUTCOME_COLUMNS).write.mode("overwrite").parquet(output_dir)
-    return ev.report()
+    The rows are written to ``output_dir``, which must not exist yet, or to a new
+    folder below the checkpoint folder, and the accuracy is logged.
+    """
+    folder = output_dir or os.path.join(checkpoint_dir(spark), "outcomes", f"{config_name}-{uuid.uuid4().hex}")
+    st = Study(spark, data_dir)
+    try:
+        st.evaluate(config_name).outcomes.select(*OUTCOME_COLUMNS).write.parquet(folder)
+    finally:
+        st.release()
+    outcomes = spark.read.parquet(folder)
+    report = accuracy_of(outcomes).first()
+    log.info("%s: %d of %d reviews right, accuracy %s, outcomes in %s", config_name, *report, folder)
+    return outcomes
 
 
 def nb_unigram(spark, data_dir):
@@ -96,45 +107,51 @@ def nb_bigram_nostop_tfidf(spark, data_dir):
 def class_priors(spark, data_dir):
     """class_id, n_docs, log_prior of every training class."""
     st = Study(spark, data_dir)
-    m = st.evaluate("nb_unigram").model
-    return spark.createDataFrame([(c.class_id, c.n_docs, c.log_prior) for c in m.classes],
+    classes = priors_of(st.docs, st.split(st.config("nb_unigram").test_size), st.codes)
+    return spark.createDataFrame([(c.class_id, c.n_docs, c.log_prior) for c in classes],
                                  "class_id long, n_docs long, log_prior double")
 
 
-def train_unsmoothed(spark, data_dir):
+@job
+def train_unsmoothed(st: Study) -> DataFrame:
     """class_id, term, weight = S(c,w) > 0 of the unsmoothed single-word model."""
-    return Study(spark, data_dir).evaluate("nb_unigram_unsmoothed").model.unsmoothed_weights()
+    return st.evaluate("nb_unigram_unsmoothed").model.unsmoothed_weights()
 
 
-def train_laplace(spark, data_dir):
+@job
+def train_laplace(st: Study) -> DataFrame:
     """class_id, term, weight = S(c,w) + 1 for every training class and vocabulary term."""
-    return Study(spark, data_dir).evaluate("nb_unigram").model.laplace_weights()
+    return st.evaluate("nb_unigram").model.laplace_weights()
 
 
-def class_totals(spark, data_dir):
+@job
+def class_totals(st: Study) -> DataFrame:
     """class_id, raw_total = S(c), total = S(c) + V."""
-    m = Study(spark, data_dir).evaluate("nb_unigram").model
-    return spark.createDataFrame(
+    m = st.evaluate("nb_unigram").model
+    return st.spark.createDataFrame(
         [(c, float(m.sums[c]), float(m.sums[c] + m.vocab_size)) for c in m.class_ids],
         "class_id long, raw_total double, total double")
 
 
-def term_likelihoods(spark, data_dir):
+@job
+def term_likelihoods(st: Study) -> DataFrame:
     """class_id, term, probability of every distinct test-batch term in every class."""
-    ev = Study(spark, data_dir).evaluate("nb_unigram")
+    ev = st.evaluate("nb_unigram")
     terms = vector_terms(ev.batch, []).distinct()
     return likelihoods_long(ev.model, terms, ev.unseen)
 
 
-def unseen_terms(spark, data_dir):
+@job
+def unseen_terms(st: Study) -> DataFrame:
     """term: distinct test-batch word pairs outside the capped training vocabulary."""
-    ev = Study(spark, data_dir).evaluate("nb_bigram")
+    ev = st.evaluate("nb_bigram")
     return unseen_of(ev.model, ev.batch)
 
 
-def extend_model(spark, data_dir):
+@job
+def extend_model(st: Study) -> DataFrame:
     """class_id, term, weight, total of the word-pair model extended with the batch's unseen terms."""
-    ev = Study(spark, data_dir).evaluate("nb_bigram")
+    ev = st.evaluate("nb_bigram")
     m = ev.model
     z = m.totals(ev.unseen)
     unseen = unseen_of(m, ev.batch)
@@ -149,40 +166,45 @@ def extend_model(spark, data_dir):
     return known.unionByName(extra).select("_e.class_id", "term", "_e.weight", "_e.total")
 
 
-def score_laplace(spark, data_dir):
+@job
+def score_laplace(st: Study) -> DataFrame:
     """review_id, class_id, score for every batch review and training class."""
-    ev = Study(spark, data_dir).evaluate("nb_unigram")
+    ev = st.evaluate("nb_unigram")
     return long_scores(ev.scored, ev.model.class_ids)
 
 
-def score_unsmoothed(spark, data_dir):
+@job
+def score_unsmoothed(st: Study) -> DataFrame:
     """review_id, class_id, minus_infinity, score (null when minus infinity)."""
-    ev = Study(spark, data_dir).evaluate("nb_unigram_unsmoothed")
+    ev = st.evaluate("nb_unigram_unsmoothed")
     s = long_scores(ev.scored, ev.model.class_ids)
     inf = F.col("score") == F.lit(float("-inf"))
     return s.select("review_id", "class_id", inf.alias("minus_infinity"),
                     F.when(inf, F.lit(None).cast("double")).otherwise(F.col("score")).alias("score"))
 
 
-def predict_classes(spark, data_dir):
+@job
+def predict_classes(st: Study) -> DataFrame:
     """review_id, predicted."""
-    return Study(spark, data_dir).evaluate("nb_unigram").scored.select("review_id", "predicted")
+    return st.evaluate("nb_unigram").scored.select("review_id", "predicted")
 
 
-def review_outcomes(spark, data_dir):
+@job
+def review_outcomes(st: Study) -> DataFrame:
     """review_id, class_id, predicted, correct of the smoothed single-word count model."""
-    return Study(spark, data_dir).evaluate("nb_unigram").outcomes.select(*OUTCOME_COLUMNS)
+    return st.evaluate("nb_unigram").outcomes.select(*OUTCOME_COLUMNS)
 
 
-def accuracy(spark, data_dir):
+@job
+def accuracy(st: Study) -> DataFrame:
     """n_correct, n_scored, accuracy of the smoothed single-word count model."""
-    return accuracy_of(Study(spark, data_dir).evaluate("nb_unigram").outcomes)
+    return accuracy_of(st.evaluate("nb_unigram").outcomes)
 
 
-def filter_outcome(spark, data_dir, class_id: int = 1, correct: bool = False):
+@job
+def filter_outcome(st: Study, class_id: int = 1, correct: bool = False) -> DataFrame:
     """review_id, class_id, predicted, text of batch reviews of one true class
     predicted rightly or wrongly (single-word TF-IDF model)."""
-    st = Study(spark, data_dir)
     o = st.evaluate("nb_unigram_tfidf").outcomes
     picked = o.where((F.col("class_id") == class_id) & (F.col("correct") == F.lit(correct)))
     return picked.join(st.corpus.select("review_id", "text"), "review_id").select(

@@ -28,7 +28,7 @@ def drop_termless(spark: SparkSession, data_dir: str, test_size: float = 0.2) ->
     """review_id, n_terms of test reviews with at least one word pair."""
     st = Study(spark, data_dir)
     split = st.split(test_size)
-    v = st.vectors(2, None)
+    v = st.vectors_once(2, None)
     return v.where(split.is_test() & (F.col("n_terms") > 0)).select("review_id", "n_terms")
 
 

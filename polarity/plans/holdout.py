@@ -17,16 +17,16 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from polarity.operators.corpus import Split
 from polarity.operators.model import train
 from polarity.operators.scoring import predict, score_batch, unseen_count
-from polarity.plans.study import Study
+from polarity.plans.study import Study, job
 
 SENTIMENT_LABELS = ("pos", "neg")
 BASE_CONFIG = "nb_unigram_nostop_tfidf"
 
 
-def sentiment_predictions(spark: SparkSession, data_dir: str, test_size: float = 0.2,
+@job
+def sentiment_predictions(st: Study, test_size: float = 0.2,
                           base_config: str = BASE_CONFIG) -> DataFrame:
     """review_id, label, predicted_label for every held-out pos/neg review."""
-    st = Study(spark, data_dir)
     split = st.split(test_size)
     ids = [c.class_id for c in st.codes.codes if c.label in SENTIMENT_LABELS]
     labels = {c.class_id: c.label for c in st.codes.codes}
@@ -34,7 +34,7 @@ def sentiment_predictions(spark: SparkSession, data_dir: str, test_size: float =
     v = st.vectors(config.ngram, config.stop_list).where(F.col("class_id").isin(ids))
     counts = v.agg(F.count("*").alias("n"), F.count_if(split.is_test()).alias("t")).collect()[0]
     sub = Split(counts["n"], counts["t"], split.cut, st.key)
-    model = train(v, sub, config, st.codes, st.key)
+    model = st.hold(train(v, sub, config, st.codes, st.key))
     test = v.where(split.is_test())
     u = unseen_count(model, test.where(F.col("n_terms") > 0))
     scored = predict(score_batch(model, test, u, st.key, carry=["class_id"], keep_empty=True), model.class_ids)

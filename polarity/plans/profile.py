@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from polarity.operators.profile import class_term_counts as counts_of
 from polarity.operators.profile import class_totals, top_terms, with_frequency, with_share
-from polarity.plans.study import Study
+from polarity.plans.study import Study, job
 from polarity.plans.sqlparts import corpus_ctes, terms_ctes
 
 STANDARD_STOP_LIST = "standard"
@@ -19,12 +19,12 @@ def _all_class_ids(st: Study) -> list[int]:
 def class_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """class_id, term, n for every class and corpus word, zeros included."""
     st = Study(spark, data_dir)
-    return counts_of(st.vectors(1, None), _all_class_ids(st))
+    return counts_of(st.vectors_once(1, None), _all_class_ids(st))
 
 
-def class_term_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def class_term_frequency(st: Study) -> DataFrame:
     """class_id, term, n, frequency = n / the class's total word occurrences."""
-    st = Study(spark, data_dir)
     v = st.vectors(1, None)
     return with_frequency(counts_of(v, _all_class_ids(st)), class_totals(v))
 
@@ -39,15 +39,17 @@ def _top_class_terms(st: Study, k: int = 3) -> DataFrame:
     return out.select("stop_words_removed", "class_id", "rank", "term", "n", "frequency")
 
 
-def top_class_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def top_class_terms(st: Study) -> DataFrame:
     """stop_words_removed, class_id, rank, term, n, frequency: three most frequent
     words per class, with the standard stop list removed and kept."""
-    return _top_class_terms(Study(spark, data_dir))
+    return _top_class_terms(st)
 
 
-def top_term_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+@job
+def top_term_shares(st: Study) -> DataFrame:
     """The top_class_terms rows plus each term's share of its class's top-three total."""
-    return with_share(_top_class_terms(Study(spark, data_dir)), ["stop_words_removed", "class_id"])
+    return with_share(_top_class_terms(st), ["stop_words_removed", "class_id"])
 
 
 # -- reference SQL (DuckDB, tables as views by name) ---------------------------

@@ -8,9 +8,10 @@ reports over the same corpus share the expensive tokenizing pass.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -20,6 +21,7 @@ from polarity.operators.corpus import LabelCodes, Split, with_class_ids
 from polarity.operators.features import FeatureCache
 from polarity.operators.model import NBModel, train
 from polarity.operators.scoring import (outcomes, predict, score_batch, test_batch, unseen_count)
+from polarity.session import checkpoint_dir
 from polarity.sources.tables import corpus, read_table, reviews, stop_words
 
 
@@ -50,6 +52,7 @@ class Study:
         self._tables = dict(tables or {})
         self._splits: dict[float, Split] = {}
         self._evals: dict[NBConfig, Evaluation] = {}
+        self._held: list[NBModel | DataFrame] = []
 
     def table(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -108,8 +111,13 @@ class Study:
         return FeatureCache(self.docs, self.stop_words, [self.key, "class_id"])
 
     def vectors(self, ngram: int, stop_list: str | None) -> DataFrame:
+        """Term vectors for several passes, kept until ``release``."""
         return self.features.vectors(ngram, stop_list)
 
+    def vectors_once(self, ngram: int, stop_list: str | None) -> DataFrame:
+        """The same for a single pass, without a copy."""
+        return self.features.build(ngram, stop_list)
+
     def split(self, test_size: float) -> Split:
         if test_size not in self._splits:
             self._splits[test_size] = Split.fit(self.corpus, test_size, self.key, self.n_corpus)
@@ -153,9 +161,32 @@ class Study:
             self.split(size)
         return self.concurrently(configs, self.evaluate, parallel)
 
+    def hold(self, data):
+        """Free a persisted table or model together with the study's own; returns it."""
+        self._held.append(data)
+        return data
+
     def release(self):
-        for ev in self._evals.values():
-            ev.model.release()
+        for data in [*self._held, *(ev.model for ev in self._evals.values())]:
+            data.release() if isinstance(data, NBModel) else data.unpersist()
+        self._held.clear()
         self._evals.clear()
         if "features" in self.__dict__:
             self.features.release()
+
+
+def job(result: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a study one of (spark, data_dir, ...).
+
+    The result is written to the checkpoint folder, so that everything the study
+    keeps in memory is free again when the job returns.
+    """
+    @wraps(result)
+    def run(spark: SparkSession, data_dir: str, *args, **options) -> DataFrame:
+        st = Study(spark, data_dir)
+        checkpoint_dir(spark)
+        try:
+            return result(st, *args, **options).checkpoint()
+        finally:
+            st.release()
+    return run

@@ -39,8 +39,9 @@ def review_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """term, total, doc_freq, term_id (0-based rank in code-point order) of corpus words."""
     st = Study(spark, data_dir)
-    stats = term_statistics(explode_vectors(st.vectors(1, None), ["review_id"]))
-    return with_positions(stats, "term", "term_id").select("term", "total", "doc_freq", "term_id")
+    stats = term_statistics(explode_vectors(st.vectors_once(1, None), ["review_id"]))
+    checkpoint_dir(spark)
+    return with_positions(stats.checkpoint(), "term", "term_id").select("term", "total", "doc_freq", "term_id")
 
 
 def capped_vocabulary(spark: SparkSession, data_dir: str, max_features: int = BIGRAM_CAP,
@@ -48,29 +49,29 @@ def capped_vocabulary(spark: SparkSession, data_dir: str, max_features: int = BI
     """term, total, doc_freq, rank of the most frequent training word pairs."""
     st = Study(spark, data_dir)
     split = st.split(test_size)
-    train = st.vectors(2, None).where(~split.is_test())
+    train = st.vectors_once(2, None).where(~split.is_test())
     stats = term_statistics(explode_vectors(train, ["review_id"]))
     return with_rank(cap_vocabulary(stats, max_features)).select("term", "total", "doc_freq", "rank")
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """review_id, term, count for every corpus review and distinct word in it."""
-    return explode_vectors(Study(spark, data_dir).vectors(1, None), ["review_id"])
+    return explode_vectors(Study(spark, data_dir).vectors_once(1, None), ["review_id"])
 
 
 def labelled_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """review_id, term, count, class_id."""
-    return explode_vectors(Study(spark, data_dir).vectors(1, None), ["review_id", "class_id"]).select(
+    return explode_vectors(Study(spark, data_dir).vectors_once(1, None), ["review_id", "class_id"]).select(
         "review_id", "term", "count", "class_id")
 
 
 def distinct_review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """review_id, term: the distinct words of every corpus review."""
-    return vector_terms(Study(spark, data_dir).vectors(1, None), ["review_id"])
+    return vector_terms(Study(spark, data_dir).vectors_once(1, None), ["review_id"])
 
 
 def _idf(st: Study) -> DataFrame:
-    stats = term_statistics(explode_vectors(st.vectors(1, None), ["review_id"]))
+    stats = term_statistics(explode_vectors(st.vectors_once(1, None), ["review_id"]))
     return stats.select("term", "doc_freq", idf_column(st.n_corpus).alias("idf"))
 
 
@@ -82,7 +83,7 @@ def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """review_id, term, weight: unit-length TF-IDF weights of corpus words."""
     st = Study(spark, data_dir)
-    pairs = explode_vectors(st.vectors(1, None), ["review_id"])
+    pairs = explode_vectors(st.vectors_once(1, None), ["review_id"])
     checkpoint_dir(spark)
     idf = _idf(st).checkpoint()
     return tfidf_pairs(pairs, idf, idf.count()).select("review_id", "term", "weight")
