@@ -137,8 +137,10 @@ def judge(docs: DataFrame, labels: DataFrame, site: str = "source", section: str
     """Add quality (probability that a document is good) and keep (quality of at least 0.5).
 
     Null sites and sections form groups of their own; null texts count as empty.
-    Existing columns named quality and keep are replaced.
+    Existing columns named quality and keep are replaced, all others stay.  If a
+    document has several rows in ``labels``, each counts as an example.
     """
+    own = "_" * (1 + max(len(c) - len(c.lstrip("_")) for c in docs.columns))  # no column of docs starts with as many
     model = docs.sparkSession.sparkContext.broadcast(fit_evidence(docs, labels))
 
     @F.arrow_udf("double")
@@ -150,9 +152,12 @@ def judge(docs: DataFrame, labels: DataFrame, site: str = "source", section: str
     evidence = F.coalesce(log_odds("text"), F.lit(0.0))  # never null, else a filter on keep would score each text twice
     keyed: dict[str, Column] = {"_site": named(site), "_section": named(section), "_evidence": evidence}
     posteriors, groups = site_posteriors(docs.select(*(c.alias(k) for k, c in keyed.items())).withColumn("p", sigmoid(F.col("_evidence"))))
-    judged = docs.withColumns(keyed).join(broadcast_if_bounded(posteriors, groups), ["_site", "_section"])
-    judged = judged.withColumn("quality", sigmoid(F.col("_evidence") + F.col("_shift")))
-    return judged.withColumn("keep", F.col("quality") >= 0.5).drop("_site", "_section", "_evidence", "_shift")
+    site_key, section_key, score, shift = (own + name for name in ("site", "section", "evidence", "shift"))
+    posteriors = posteriors.toDF(site_key, section_key, shift)
+    judged = docs.withColumns(dict(zip((site_key, section_key, score), keyed.values())))
+    judged = judged.join(broadcast_if_bounded(posteriors, groups), [site_key, section_key])
+    judged = judged.withColumn("quality", sigmoid(F.col(score) + F.col(shift)))
+    return judged.withColumn("keep", F.col("quality") >= 0.5).drop(site_key, section_key, score, shift)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,16 @@ def test_quality_on_held_out_documents(spark):
     assert quality.judge(df.limit(0), labels.limit(0)).count() == 0
 
 
+def test_quality_keeps_columns_of_any_name(spark):
+    names = ["_site", "_section", "_evidence", "_shift", "p", "__site"]
+    df = spark.createDataFrame([(i, "some text", "s", "en", *names) for i in range(4)],
+                               "doc_id long, text string, source string, lang string, " + ", ".join(f"{n} string" for n in names))
+    labels = spark.createDataFrame([(0, 1, 0), (0, 1, 0), (1, 0, 0)], "doc_id long, quality int, toxic int")
+    rows = quality.judge(df, labels).collect()
+    assert len(rows) == 4 and set(rows[0].asDict()) == {*df.columns, "quality", "keep"}
+    assert all(r[n] == n for r in rows for n in names)
+
+
 def test_sparse_sites_shrink_toward_the_corpus(spark):
     rows = [("=big", "=a", 0.9)] * 500 + [("=bad", "=a", 0.1)] * 500 + [("=one", "=a", 0.1)]
     shifts, groups = quality.site_posteriors(spark.createDataFrame(rows, "_site string, _section string, p double"))
