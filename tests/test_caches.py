@@ -4,10 +4,10 @@ import logging
 
 import pytest
 
-from polarity.plans import classify, explain, holdout, profile, reports, retraining, serving, text
+from polarity.plans import classify, explain, holdout, profile, reports, retraining, serving, text, trials
 
 JOBS = [classify.class_priors, classify.train_laplace, classify.filter_outcome, explain.term_gaps, holdout.holdout_sentiment_classifier,
-        profile.top_class_terms, reports.category_models, retraining.retrain_with_new_labels, serving.label_unlabelled_reviews, text.tfidf_weights]
+        profile.top_class_terms, reports.category_models, retraining.retrain_with_new_labels, serving.label_unlabelled_reviews, text.tfidf_weights, trials.suspect_labels]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
