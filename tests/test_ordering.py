@@ -1,7 +1,8 @@
 from pyspark.sql import Window, functions as F
 
-from polarity.functions.ordering import key_at, with_positions
+from polarity.functions.ordering import key_at, value_at, with_positions
 from polarity.operators.features import cap_vocabulary
+from polarity.session import stored
 
 
 def test_positions_across_buckets_match_a_global_rank(spark):
@@ -41,3 +42,25 @@ def test_capped_vocabulary_with_many_ties_at_the_cut(spark):
     ranked = [t for t, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
     for cap in (0, 1, 12, 13, 300, 599, 600, 700):
         assert {r.term for r in cap_vocabulary(stats, cap).collect()} == set(ranked[:cap])
+
+
+def test_few_passes_find_the_cut_among_repeated_totals(spark):
+    totals = spark.range(3_000_000).select(F.col("id").cast("string").alias("term"), (F.col("id") % 500).alias("total"))
+    spark.sparkContext.setJobGroup("cut", "cut")
+    try:
+        kept = cap_vocabulary(totals, 900_100)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("cut")) <= 12
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert kept.agg(F.count("*"), F.min("total"), F.count_if(F.col("total") == 349)).first() == (900_100, 349, 100)
+
+
+def test_value_at_a_position_among_repeated_values(spark):
+    df = spark.createDataFrame([(v,) for v in (None, 5, 5, 2, 9, 2, 2)], "v long")
+    assert [value_at(df, "v", k) for k in range(-1, 8)] == [None, None, 2, 2, 2, 5, 5, 9, None]
+
+
+def test_stored_table_is_computed_once_and_read_by_column(spark):
+    df = stored(spark.range(100).select("id", F.rand().alias("x"), F.lit("a").alias("y")))
+    assert df.agg(F.sum("x")).first() == df.agg(F.sum("x")).first()
+    assert "ReadSchema: struct<id:bigint>" in df.select("id")._jdf.queryExecution().toString()
